@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Small tables (per-group targets, edges, landmarks) are broadcast up to this many rows.
+MAX_BROADCAST_ROWS = 50_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it provably holds at most ``max_rows`` rows.
+
+    The size is checked with a bounded count (it stops at ``max_rows + 1``);
+    a larger table is returned without the hint and joins by shuffle.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
