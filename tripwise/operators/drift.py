@@ -135,14 +135,16 @@ def psi_from_shares(shares: DataFrame, segments=()) -> DataFrame:
 
 
 def drift_report(baseline: DataFrame, current: DataFrame, bins: int = 10, segment: Column | None = None,
-                 approx: bool = False, accuracy: int = 10_000) -> DataFrame:
+                 approx: bool = False, accuracy: int = 10_000, features: list[str] | None = None,
+                 round_psi: bool = True) -> DataFrame:
     """PSI, level and out-of-range count of every shared numeric feature.
 
     Without ``segment``: ``position, feature, psi, drift, out_of_range``.
     With ``segment`` (a Column over the current rows, such as their month):
     ``segment, feature, psi, drift, out_of_range`` for each segment present.
     """
-    features = shared_numeric_columns(baseline, current)
+    shared = shared_numeric_columns(baseline, current)
+    features = [f for f in shared if features is None or f in features]
     spark = baseline.sparkSession
     feats = spark.createDataFrame([(i + 1, f) for i, f in enumerate(features)], "position int, feature string")
     base_long = to_long(baseline, features)
@@ -169,5 +171,6 @@ def drift_report(baseline: DataFrame, current: DataFrame, bins: int = 10, segmen
     psi_col = F.when(F.col("_in").isNotNull(), F.col("psi"))
     out = out.select(*segs, "position", "feature", psi_col.alias("_psi"),
                      F.when(psi_col.isNotNull(), F.col("out_of_range")).alias("out_of_range"))
-    return out.select(*segs, "position", "feature", F.bround("_psi", 6).alias("psi"),
+    psi_out = F.bround("_psi", 6) if round_psi else F.col("_psi")
+    return out.select(*segs, "position", "feature", psi_out.alias("psi"),
                       drift_level(F.col("_psi")).alias("drift"), F.col("out_of_range").cast("bigint").alias("out_of_range"))
