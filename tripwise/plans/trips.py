@@ -148,3 +148,20 @@ def build_processed_trips(spark: SparkSession, root: str, out_path: str | None =
 def processed_trips(spark: SparkSession, root: str) -> DataFrame:
     """The processed trips as a lazy plan (not written)."""
     return featured_trips(spark, root).select(*PROCESSED_COLUMNS)
+
+
+def parquet_roundtrip(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the processed trips twice to one folder and read back what the second write left."""
+    out_path = out_path or fresh_subdir(spark, "processed_roundtrip")
+    processed = processed_trips(spark, root)
+    write_replacing(processed, out_path)
+    write_replacing(processed, out_path)
+    return spark.read.parquet(out_path)
+
+
+def processed_feature_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The model inputs and target read from the written processed table."""
+    from tripwise.sources.parquet import feature_scan
+    out_path = fresh_subdir(spark, "processed_trips")
+    build_processed_trips(spark, root, out_path)
+    return feature_scan(spark, out_path)
