@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 import logging
 import os
 from dataclasses import dataclass
@@ -153,28 +154,38 @@ def evaluate(model: PipelineModel, validation: DataFrame) -> dict:
     return {k: row[k] for k in METRIC_NAMES}
 
 
-def compare(spark: SparkSession, data: TrainingData, runs_table: str | None = None) -> tuple[list[dict], dict]:
+def _fit_and_evaluate(spark: SparkSession, spec: md.ModelSpec, data: TrainingData, stats: prep.PrepStats) -> dict:
+    start = now()
+    try:
+        model = md.fit_or_load(spec, data.train, model_store(spark), data.fingerprint, stats)
+        return {"spec": spec, "model": model, "metrics": evaluate(model, data.validation),
+                "status": "FINISHED", "start": start, "end": now()}
+    except Exception as exc:  # one failing model must not stop the comparison
+        log.exception("fit of %s failed: %s", spec.name, exc)
+        return {"spec": spec, "model": None, "metrics": None, "status": "FAILED", "start": start, "end": now()}
+
+
+def compare(spark: SparkSession, data: TrainingData, runs_table: str | None = None,
+            parallel_fits: int = len(md.MODEL_SPECS)) -> tuple[list[dict], dict]:
     """Fit (or load) every model on the shared split; evaluate on the same validation rows.
 
+    The fits are independent Spark jobs, submitted from ``parallel_fits``
+    driver threads so their many small per-level jobs share the cluster.
     Every fit is recorded as a run when ``runs_table`` is given; a fit that
     raises is recorded as FAILED and the others go on.
     """
     stats = prep.fit_prep_stats(data.train)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        outcomes = list(pool.map(lambda spec: _fit_and_evaluate(spark, spec, data, stats), md.MODEL_SPECS))
     results, models = [], {}
-    for spec in md.MODEL_SPECS:
-        start = now()
-        try:
-            model = md.fit_or_load(spec, data.train, model_store(spark), data.fingerprint, stats)
-            metrics = evaluate(model, data.validation)
-            status = "FINISHED"
-            models[spec.name] = model
-            results.append({"ordinal": spec.ordinal, "model": spec.name, **metrics})
-        except Exception as exc:  # one failing model must not stop the comparison
-            log.exception("fit of %s failed: %s", spec.name, exc)
-            metrics, status = None, "FAILED"
+    for out in outcomes:
+        spec = out["spec"]
+        if out["status"] == "FINISHED":
+            models[spec.name] = out["model"]
+            results.append({"ordinal": spec.ordinal, "model": spec.name, **out["metrics"]})
         if runs_table:
-            append_run(spark, runs_table, EXPERIMENT, spec.name, status, spec.params, metrics,
-                       data.fingerprint, start, now())
+            append_run(spark, runs_table, EXPERIMENT, spec.name, out["status"], spec.params, out["metrics"],
+                       data.fingerprint, out["start"], out["end"])
     return results, models
 
 

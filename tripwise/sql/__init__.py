@@ -1,14 +1,12 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, over the tables as views."""
+"""Reference SQL (DuckDB dialect) of the jobs, gathered from the modules beside each job."""
 
 from __future__ import annotations
 
-from importlib import resources
-
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, one ``<name>.sql`` file per query in this folder."""
-    out = {}
-    for item in resources.files(__name__).iterdir():
-        if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    """Query name -> SQL text over the tables registered as views under their names."""
+    from tripwise.plans import monitoring_sql, requests_sql, trips_sql
+    out: dict[str, str] = {}
+    for module in (trips_sql, monitoring_sql, requests_sql):
+        out.update(module.REFERENCE_SQL)
     return out
