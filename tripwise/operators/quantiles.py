@@ -6,14 +6,13 @@ holding a whole large group in one task:
 
 * groups of at most ``window_limit`` values are ranked directly with a
   window function partitioned by group;
-* a larger group is narrowed, target rank by target rank: ``percentile_approx``
-  pivots split the current value window into about ``pieces`` parts, exact
-  counts of each part locate the part holding the rank, and the window
-  shrinks to it. After a few rounds the window is small enough to rank.
-
-Every value pass is a broadcast join against a per-group row of targets
-(bounded by groups x ranks) followed by partial aggregates, so hot groups
-are combined map-side. ``approx_quantiles`` is the one-pass sketch for when
+* a larger group is resolved by radix selection: counts of nested
+  equal-width buckets locate the bucket holding each wanted rank, and only
+  that bucket's values go on to the next round (see ``_rank_large_groups``).
+
+Every pass is a partial hash aggregate or a broadcast equi-join against a
+small table of targets (bounded by groups x ranks), so a group or value held
+by a third of the rows is combined map-side and never lands whole in one task. ``approx_quantiles`` is the one-pass sketch for when
 an answer within a rank tolerance is enough.
 """
 
@@ -25,10 +24,9 @@ from pyspark.sql import functions as F
 from tripwise.operators.joins import bounded_broadcast
 from tripwise.session import shared_dir
 
-WINDOW_LIMIT = 100_000
-PIECES = 256
-PIVOT_ACCURACY = 100_000
-MAX_ROUNDS = 16
+WINDOW_LIMIT = 1_000_000
+RADIX = 1 << 16
+MAX_DEPTH = 3
 
 
 def finite(c: Column) -> Column:
@@ -44,8 +42,7 @@ def approx_quantiles(df: DataFrame, value: str, probs, keys=(), accuracy: int =
         "prob", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("idx") + 1))
 
 
-def exact_quantiles(df: DataFrame, value: str, probs, keys=(), window_limit: int = WINDOW_LIMIT,
-                    pieces: int = PIECES) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs, keys=(), window_limit: int = WINDOW_LIMIT) -> DataFrame:
     """Interpolated quantiles of ``value`` per ``keys`` group: ``keys..., idx, prob, quantile``.
 
     ``df`` should hold only finite values (see ``finite``); groups with no rows
@@ -75,8 +72,7 @@ def exact_quantiles(df: DataFrame, value: str, probs, keys=(), window_limit: int
     ranks = targets.select(*keys, "_n", "_min", "_max", "_r").distinct()
 
     small = _rank_small_groups(values, ranks.filter(F.col("_n") <= window_limit), keys)
-    large = _rank_large_groups(values, ranks.filter(F.col("_n") > window_limit), keys,
-                               window_limit, pieces)
+    large = _rank_large_groups(values, ranks.filter(F.col("_n") > window_limit), keys, window_limit)
     picked = small.unionByName(large)
 
     lo = targets.join(picked, [*keys, "_r"]).groupBy(*keys, "idx", "prob", "_pos", "_frac").agg(
@@ -96,66 +92,73 @@ def _rank_small_groups(values: DataFrame, ranks: DataFrame, keys: list[str]) ->
         *keys, F.col("_rank").alias("_r"), F.col("_v").alias("_value"))
 
 
-def _in_window(v: Column, t: Column) -> Column:
-    return (t["lo"] <= v) & ((v < t["hi"]) | (t["closed"] & (v <= t["hi"])))
-
+def _prefix(x: Column, depth: int) -> Column:
+    """Nested equal-width bucket of ``x`` in [0, 1] at ``depth`` (RADIX ** depth buckets)."""
+    buckets = RADIX ** depth
+    return F.least(F.floor(x * F.lit(float(buckets))), F.lit(buckets - 1)).cast("bigint")
 
-def _targets_by_group(state: DataFrame, keys: list[str], extra=()) -> DataFrame:
-    fields = ["tid", "lo", "hi", "closed", *extra]
-    return state.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("_t"))
 
+def _choose(counts: DataFrame, targets: DataFrame, part: list[str], bucket: str) -> DataFrame:
+    """For each target, the bucket holding its rank, from per-bucket counts (small tables)."""
+    w = Window.partitionBy(*part).orderBy(bucket)
+    cum = counts.withColumn("_upto", F.sum("_c").over(w)).withColumn("_before", F.col("_upto") - F.col("_c"))
+    joined = targets.join(cum, part)
+    rel = F.col("_r") - F.col("below")
+    return joined.filter((rel >= F.col("_before")) & (rel < F.col("_upto")))
 
-def _windowed(values: DataFrame, state: DataFrame, keys: list[str], extra=()) -> DataFrame:
-    per_group = _targets_by_group(state, keys, extra)
-    joined = values.join(bounded_broadcast(per_group), keys)
-    return joined.select(*keys, "_v", F.explode(
-        F.filter("_t", lambda t: _in_window(F.col("_v"), t))).alias("t"))
 
+def _rank_large_groups(values: DataFrame, ranks: DataFrame, keys: list[str], window_limit: int) -> DataFrame:
+    """Values at the wanted ranks for large groups, by radix selection on nested buckets.
 
-def _rank_large_groups(values: DataFrame, ranks: DataFrame, keys: list[str],
-                       window_limit: int, pieces: int) -> DataFrame:
-    """Values at the wanted ranks for large groups, by repeated exact narrowing."""
+    Values map to ``x = (v - min) / (max - min)``; a depth-d bucket is
+    ``floor(x * RADIX**d)``. Counting buckets is a partial hash aggregate; each
+    deeper round joins only the values whose bucket holds a target rank (an
+    equi-join on group and bucket). A bucket whose values are all equal gives
+    its value at once; otherwise a bucket of at most ``window_limit`` values
+    is ranked. Three rounds reach buckets of width ``range / 2**48``.
+    """
     spark = values.sparkSession
-    state = ranks.select(
-        *keys, F.monotonically_increasing_id().alias("tid"), "_r",
-        F.col("_min").alias("lo"), F.col("_max").alias("hi"), F.lit(True).alias("closed"),
-        F.lit(0).cast("bigint").alias("below"), F.col("_n").alias("cnt"))
-    state = state.checkpoint()
-    if state.isEmpty():
-        return spark.createDataFrame([], _result_schema(values, keys))
-    probs = [i / pieces for i in range(1, pieces)]
-    for _ in range(MAX_ROUNDS):
-        open_ = state.filter((F.col("cnt") > window_limit) & (F.col("lo") < F.col("hi")))
-        if open_.isEmpty():
+    constant = ranks.filter(F.col("_min") == F.col("_max")).select(*keys, "_r", F.col("_min").alias("_value"))
+    varying = ranks.filter(F.col("_min") < F.col("_max"))
+    groups = bounded_broadcast(varying.select(*keys, "_min", "_max").distinct())
+    scaled = values.join(groups, keys).select(
+        *keys, "_v", ((F.col("_v") - F.col("_min")) / (F.col("_max") - F.col("_min"))).alias("_x"))
+    state = varying.select(*keys, "_r", F.lit(0).cast("bigint").alias("below"))
+    results = [constant]
+    for depth in range(1, MAX_DEPTH + 1):
+        if depth == 1:
+            counted = scaled.withColumn("_b", _prefix(F.col("_x"), 1))
+            part = keys
+        else:
+            live = bounded_broadcast(state.select(*keys, "tid", "_p"))
+            counted = scaled.withColumn("_p", _prefix(F.col("_x"), depth - 1)).join(live, [*keys, "_p"]) \
+                .withColumn("_b", _prefix(F.col("_x"), depth))
+            part = ["tid"]
+        counts = counted.groupBy(*part, "_b").agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"),
+                                                  F.max("_v").alias("_hi"))
+        if depth == 1:
+            state = state.withColumn("tid", F.monotonically_increasing_id())
+        chosen = _choose(counts, state.select(*keys, "tid", "_r", "below") if depth > 1 else state, part, "_b")
+        state = chosen.select(*keys, "tid", "_r", (F.col("below") + F.col("_before")).alias("below"),
+                              F.col("_b").alias("_p"), "_c", "_lo", "_hi").checkpoint()
+        equal = state.filter(F.col("_lo") == F.col("_hi"))
+        results.append(equal.select(*keys, "_r", F.col("_lo").alias("_value")))
+        finish = (F.col("_c") <= window_limit) if depth < MAX_DEPTH else F.lit(True)
+        small = state.filter((F.col("_lo") < F.col("_hi")) & finish)
+        if not small.isEmpty():
+            live = bounded_broadcast(small.select(*keys, "tid", "_p", "_r", "below"))
+            inside = scaled.withColumn("_p", _prefix(F.col("_x"), depth)).join(live, [*keys, "_p"])
+            w = Window.partitionBy("tid").orderBy("_v")
+            ranked = inside.withColumn("_rank", F.row_number().over(w) - 1)
+            results.append(ranked.filter(F.col("_rank") == F.col("_r") - F.col("below"))
+                           .select(*keys, "_r", F.col("_v").alias("_value")))
+        state = state.filter((F.col("_lo") < F.col("_hi")) & ~finish)
+        if state.isEmpty():
             break
-        win = _windowed(values, open_, keys)
-        pivots = win.groupBy(F.col("t.tid").alias("tid")).agg(
-            F.array_sort(F.array_distinct(F.percentile_approx("_v", probs, PIVOT_ACCURACY))).alias("pivots"))
-        with_piv = open_.join(pivots, "tid")
-        win2 = _windowed(values, with_piv, keys, extra=("pivots",))
-        counts = win2.groupBy(F.col("t.tid").alias("tid"), F.size(F.filter(
-            "t.pivots", lambda p: p <= F.col("_v"))).alias("piece")).agg(F.count(F.lit(1)).alias("c"))
-        w = Window.partitionBy("tid").orderBy("piece")
-        cum = counts.withColumn("upto", F.sum("c").over(w)).withColumn("before", F.col("upto") - F.col("c"))
-        chosen = (with_piv.join(cum, "tid")
-                  .filter((F.col("_r") - F.col("below") >= F.col("before"))
-                          & (F.col("_r") - F.col("below") < F.col("upto"))))
-        piv = F.col("pivots")
-        npiv = F.size(piv)
-        refined = chosen.select(
-            *keys, "tid", "_r",
-            F.when(F.col("piece") == 0, F.col("lo")).otherwise(F.element_at(piv, F.col("piece"))).alias("lo"),
-            F.when(F.col("piece") == npiv, F.col("hi")).otherwise(F.element_at(piv, F.col("piece") + 1)).alias("hi"),
-            F.when(F.col("piece") == npiv, F.col("closed")).otherwise(F.lit(False)).alias("closed"),
-            (F.col("below") + F.col("before")).alias("below"), F.col("c").alias("cnt"))
-        done = state.join(open_.select("tid"), "tid", "left_anti")
-        state = done.unionByName(refined).checkpoint()
-    win = _windowed(values, state, keys)
-    w = Window.partitionBy("t.tid").orderBy("_v")
-    ranked = win.withColumn("_rank", F.row_number().over(w) - 1)
-    final = ranked.join(state.select("tid", "_r", "below"), F.col("t.tid") == F.col("tid"))
-    return final.filter(F.col("_rank") == F.col("_r") - F.col("below")).select(
-        *keys, "_r", F.col("_v").alias("_value"))
+    out = results[0]
+    for part_df in results[1:]:
+        out = out.unionByName(part_df)
+    return out
 
 
 def _result_schema(values: DataFrame, keys: list[str]):

@@ -59,3 +59,10 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared folder (not yet created)."""
     return os.path.join(shared_dir(spark), "tripwise", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

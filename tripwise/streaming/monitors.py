@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,14 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tripwise.operators import requests as rq
 from tripwise.operators.quality import invalid_prediction
 from tripwise.operators.quantiles import finite
+from tripwise.session import path_exists
 from tripwise.sources.tables import REQUEST_SCHEMA, SERVED_SCHEMA
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
-    try:
-        return spark.read.parquet(path).limit(1).count() > 0
-    except AnalysisException:
-        return False
+    """True when a batch folder holds a committed write (its _SUCCESS marker)."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def _batch_writer(out_dir: str):
