@@ -60,3 +60,26 @@ def test_prep_statistics(spark):
     unseen = spark.createDataFrame([(None, "Z", 3)], "x double, flag string, vendor bigint")
     vec = prep.encode(unseen, stats).first()["features"].toArray().tolist()
     assert vec == [2.5, 0.0, 0.0, 0.0, 0.0]
+
+
+def test_promotion_compares_on_one_holdout(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from tripwise.plans.training import promotion_decision
+    import math
+    durations = [round(math.expm1(5.0 + 0.01 * i + (0.05 if i % 2 else -0.05))) for i in range(200)]
+    rows = [(float(i), float(i % 7), math.log1p(d), d) for i, d in enumerate(durations)]
+    df = spark.createDataFrame(rows, "a double, b double, log_trip_duration double, trip_duration bigint")
+
+    def fit(cols):
+        stages = [VectorAssembler(inputCols=cols, outputCol="features"),
+                  LinearRegression(featuresCol="features", labelCol="log_trip_duration")]
+        return Pipeline(stages=stages).fit(df)
+
+    weak, strong = fit(["b"]), fit(["a", "b"])
+    out = {r["model"]: r for r in promotion_decision(weak, strong, df).collect()}
+    assert out["candidate"]["promote_candidate"] and out["candidate"]["rmsle"] < out["current"]["rmsle"]
+    back = {r["model"]: r for r in promotion_decision(strong, weak, df).collect()}
+    assert not back["candidate"]["promote_candidate"]

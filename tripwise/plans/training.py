@@ -298,3 +298,18 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     """The runs table after one training job on an empty table."""
     outcome = train_and_publish(spark, root)
     return read_runs(spark, outcome.runs_table)
+
+
+def promotion_decision(current: PipelineModel, candidate: PipelineModel, holdout: DataFrame,
+                       current_name: str = "current", candidate_name: str = "candidate") -> DataFrame:
+    """Compare a retrained candidate with the serving model on one holdout before promotion.
+
+    Both are evaluated on exactly the same rows; the candidate is promoted
+    only when its validation RMSE in seconds is strictly lower.
+    """
+    spark = holdout.sparkSession
+    a, b = evaluate(current, holdout), evaluate(candidate, holdout)
+    rows = [(current_name, *[a[k] for k in METRIC_NAMES]), (candidate_name, *[b[k] for k in METRIC_NAMES])]
+    table = spark.createDataFrame(rows, "model string, rmsle double, rmse_sec double, mae_sec double, r2 double")
+    promote = b["rmse_sec"] < a["rmse_sec"]
+    return table.withColumn("promote_candidate", F.lit(promote))
