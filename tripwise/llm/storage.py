@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwise.session import shared_dir
 
@@ -29,3 +30,13 @@ def saved(df: DataFrame) -> DataFrame:
             raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     return df.checkpoint()
+
+
+def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, picked by a hash of ``key``; all of them where there are fewer.
+
+    For fitting models on a bounded part of the data: the pick is the same in
+    every run and needs no sort and no shuffle.
+    """
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < int(share * (1 << 30)))
