@@ -15,6 +15,8 @@ from tripwise.llm.texts import prefix_sums, sequence_hashes, slices, span_hashes
 
 SEED_WORDS = 3
 BLOCK_BYTES = 8 << 20
+#: A sequence found in so many times more documents than the item's median one is a common phrase, not a seed.
+COMMON = 4
 
 #: Lower-cases A-Z and turns ASCII punctuation into spaces, so a changed comma does not hide a copy.
 _PLAIN = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower()], np.uint8)
@@ -104,7 +106,7 @@ def _in_block(docs: DataFrame, ids: np.ndarray, items: list[np.ndarray], least:
     seeds: dict[int, list[int]] = {}
     for k in range(len(items)):
         own = np.unique(spread[owner == k])
-        for gram in own[spread_over[own] <= np.median(spread_over[own])] if len(own) else own:
+        for gram in own[spread_over[own] <= COMMON * np.median(spread_over[own]) + 10]:
             seeds.setdefault(int(gram), []).append(k)
     model = spark.sparkContext.broadcast((ids, items, seeds))
 
@@ -134,9 +136,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> D
     length in words: 1 for a full copy; 0.6, the least reported, for a copy in
     which one word in five was replaced.
 
-    Seeds are an item's 3-word sequences; of these, the half that is rarest in
-    the corpus proposes pairs to align, so common phrases cost nothing while an
-    item that leaked everywhere is still found. Benchmarks of any size are read
+    Seeds are an item's 3-word sequences, but for those much more frequent in
+    the corpus than its median one. So common phrases propose no pairs to align,
+    while an item that leaked everywhere is still found. Benchmarks of any size are read
     in blocks of 8 MB, each against all documents.
 
     Null, empty or wordless texts on either side match nothing. Repeated

@@ -173,7 +173,7 @@ _OWN_TAGS = {"nav", "header", "footer", "aside", "form"}
 
 
 def dressed_pages(articles: list[str], seed: int = 7) -> list[str]:
-    """Labelled pages: each article in varied markup, among parts that other articles' lines fill.
+    """1,000 labelled pages or more: articles in varied markup, among parts that other articles' lines fill.
 
     ``data-main`` marks what is content (1) and what is not (0). Since both
     hold the same kind of text, the model has to learn from the markup.
@@ -204,7 +204,7 @@ def dressed_pages(articles: list[str], seed: int = 7) -> list[str]:
         return start + inner + end
 
     out = []
-    for article in articles:
+    for article in articles * -(-1000 // len(articles)):
         around = [part(k) if draw.random() < 0.5 else "" for k in ("header", "nav", "notice", "ad", "aside", "comments", "form", "footer")]
         pieces = [varied(piece) for piece in re.split(r"(?=<p>)", article)]
         for _ in range(draw.choice([0, 1, 1, 2])):
@@ -242,7 +242,7 @@ def fit_content_model(labelled: list[str], rounds: int = 150) -> ContentModel:
         joint = np.stack([a * above[inner] + b * below[inner] + pair[a, b] for a in (0, 1) for b in (0, 1)], 1)
         joint = np.exp(joint - joint.max(1, keepdims=True))
         slope = np.concatenate((np.bincount(forest.column, miss[forest.row], len(names)),
-                                seen - (joint / joint.sum(1, keepdims=True)).sum(0))) - 0.3 * values
+                                seen - (joint / joint.sum(1, keepdims=True)).sum(0))) - 0.05 * values
         speed += slope ** 2
         values += 0.5 * slope / np.sqrt(speed)
     return ContentModel(names, values[:-4], values[-4:].reshape(2, 2))

@@ -34,6 +34,7 @@ class TextModel:
     """Naive Bayes over letter triples: log-probabilities per language and bucket."""
 
     def __init__(self, counts: dict[str, np.ndarray]):
+        counts = counts or {"und": np.zeros(BUCKETS)}
         self.languages = sorted(counts)
         table = np.array([counts[k] for k in self.languages], float).reshape(len(counts), BUCKETS) + 0.5
         self.logs = np.log(table / table.sum(1, keepdims=True)).T
@@ -51,7 +52,8 @@ def fit_text_model(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS)
     """Learn the languages named in ``lang`` from about ``max_documents`` documents.
 
     Only one table of counts per language and task reaches the driver.
-    Languages with less than 1 in 1,000 of the letter triples are left out.
+    Languages with less than 1 in 1,000 of the letter triples are left out. If
+    no document names a language, the only one is ``und`` (undetermined).
     """
     def count(batches):
         total: dict[str, np.ndarray] = {}
