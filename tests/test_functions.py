@@ -48,21 +48,21 @@ def test_calendar_example(spark):
 
 def test_strict_parsers(spark):
     # Made-up dirty values of the kinds found in raw trip files.
-    texts = ["2.0", " 1", "1.5", "", "NA", "NaN", None, "7", "+3", "1e3", "Infinity", "0x10", "1d"]
+    texts = ["2.0", " 1", "1.5", "", "NA", "NaN", None, "7", "+3", "1e3", "Infinity", "0x10", "1d", "1e-400", "1e400", "25e-1"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [(r["i"], r["d"]) for r in df.select(parse_integral(F.col("t")).alias("i"),
                                                  parse_decimal(F.col("t")).alias("d")).collect()]
-    assert [g[0] for g in got] == [2, 1, None, None, None, None, None, 7, 3, None, None, None, None]
-    assert [g[1] for g in got] == [2.0, 1.0, 1.5, None, None, None, None, 7.0, 3.0, 1000.0, None, None, None]
+    assert [g[0] for g in got] == [2, 1, None, None, None, None, None, 7, 3, 1000, None, None, None, 0, None, None]
+    assert [g[1] for g in got] == [2.0, 1.0, 1.5, None, None, None, None, 7.0, 3.0, 1000.0, None, None, None, 0.0, None, 2.5]
 
 
 def test_time_parsers(spark):
     texts = ["2016-01-14 00:35:04", "2016-01-14T00:35:04.000", "2016-02-30 10:00:00", "0000-00-00 00:00:00",
-             "01/14/2016 00:50", "bad", "NaT", "", None, "2016-07-13T14:37:56+00:00", "2016-07-13T14:37:56Z"]
+             "01/14/2016 00:50", "bad", "NaT", "", None, "2016-07-13T14:37:56+00:00", "2016-07-13T14:37:56Z", "2016-01-14 00:35:04\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select(parse_trip_time(F.col("t")).alias("trip"), parse_request_time(F.col("t")).alias("req")).collect()
     trip = [r["trip"] is not None for r in rows]
     req = [r["req"] is not None for r in rows]
-    assert trip == [True, True, False, False, False, False, False, False, False, False, False]
-    assert req == [True, True, False, False, False, False, False, False, False, True, True]
+    assert trip == [True, True] + [False] * 10
+    assert req == [True, True] + [False] * 7 + [True, True, False]
     assert str(rows[9]["req"]) == "2016-07-13 14:37:56"

@@ -33,7 +33,7 @@ def test_validation_reasons(spark):
         "{" + BASE + ', "passenger_count": "4", "vendor_id": 3, "note": "' + "x" * 500 + '"}',
         "{" + BASE.replace('-73.9855', '"-73.9855"') + ', "passenger_count": null}',
     ]
-    rows = rq.validate_requests(requests(spark, payloads)).orderBy("request_id").collect()
+    rows = rq.checked_requests(requests(spark, payloads)).orderBy("request_id").collect()
     assert [r["valid"] for r in rows] == [True, False, False, True, True, False, False, False, False, True, True]
     assert all((r["reason"] is None) == r["valid"] for r in rows)
     assert rows[0]["passenger_count"] == 1 and rows[0]["vendor_id"] == 1 and rows[0]["store_and_fwd_flag"] == "N"
@@ -93,3 +93,43 @@ def test_run_store(spark, tmp_path):
     assert table["d"]["status"] == "7"
     ranked = [r["run_dir"] for r in plan.ranked_runs(spark, str(tmp_path)).orderBy("position").collect()]
     assert ranked == ["d", "a", "b"]
+
+
+def test_flag_text_and_its_verdict_are_separate(spark):
+    # Payloads made up for this test.
+    good = ('{"pickup_datetime": "2016-07-01 10:00:00", "pickup_longitude": -73.9, "pickup_latitude": 40.7, '
+            '"dropoff_longitude": "-7.39e001", "dropoff_latitude": 40.8, "store_and_fwd_flag": "%s"}')
+    rows = requests(spark, [good % " y ", good % "ABC", None, '{"pickup'])
+    plain = rq.validate_requests(rows).orderBy("request_id").collect()
+    assert [(r["valid"], r["store_and_fwd_flag"], r["passenger_count"], r["vendor_id"]) for r in plain] == [
+        (True, " y ", 1, 1), (True, "ABC", 1, 1), (False, None, None, None), (False, None, None, None)]
+    joint = rq.checked_requests(rows).orderBy("request_id").collect()
+    assert [(r["valid"], r["store_and_fwd_flag"]) for r in joint] == [(True, "Y"), (False, None), (False, None), (False, None)]
+
+
+def test_run_store_keeps_files_with_hidden_names(spark, tmp_path):
+    run = tmp_path / "exp" / "r1"
+    for name, text in {"meta.yaml": "run_id: r1\n", "params/_depth": "8", "params/.rate": "0.1", "metrics/r2": "1 0.5 0\n"}.items():
+        (run / name).parent.mkdir(parents=True, exist_ok=True)
+        (run / name).write_text(text)
+    entries = rn.store_entries(rn.read_store_files(spark, str(tmp_path))).collect()
+    assert {(r["kind"], r["key"]) for r in entries} == {("meta", "run_id"), ("param", "_depth"), ("param", ".rate"), ("metric", "r2")}
+
+
+def test_csv_report_is_lossless(spark, tmp_path):
+    from tripwise.sources.reports import read_csv_report, write_csv_report
+    names = [" padded ", 'say "hi"', "a,b", "two\nlines", "plain", None]
+    write_csv_report(spark.createDataFrame([(n, "x") for n in names], "name string, other string"), str(tmp_path / "out"))
+    assert [r["name"] for r in read_csv_report(spark, str(tmp_path / "out"), ["name", "other"]).collect()] == names
+
+
+def test_trip_csv_columns_are_matched_by_name(spark, tmp_path):
+    from tripwise.sources.csv import read_trip_csv
+    from tripwise.sources.tables import RAW_TRIP_SCHEMA
+    from tripwise.sources.zipcsv import read_raw_trip_folder
+    names = RAW_TRIP_SCHEMA.fieldNames()
+    (tmp_path / "a.csv").write_text(",".join(names) + "\n" + ",".join(f"{n} 1" for n in names) + "\n")
+    (tmp_path / "b.csv").write_text(",".join(names[::-1]) + "\n" + ",".join(f"{n} 2" for n in names[::-1]) + "\n")
+    want = {tuple(f"{n} {k}" for n in names) for k in (1, 2)}
+    for table in (read_trip_csv(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]), read_raw_trip_folder(spark, str(tmp_path))):
+        assert table.columns == names and {tuple(r) for r in table.collect()} == want

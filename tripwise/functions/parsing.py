@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-dd, a space or 'T', HH:mm:ss, an optional fraction of a second.
 TRIP_TIME = r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
-TRIP_TIME_PATTERN = rf"^({TRIP_TIME})$"
+TRIP_TIME_PATTERN = rf"^({TRIP_TIME})\z"
 # The same wall clock, optionally followed by 'Z' or a +hh:mm / -hh:mm offset (dropped).
-REQUEST_TIME_PATTERN = rf"^({TRIP_TIME})(?:Z|[+-]\d{{2}}:\d{{2}})?$"
-# A plain decimal number, optional exponent of at most two digits (so always finite):
-# no NaN, Infinity, hex or type suffix. Surrounding white space is allowed.
-DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,2})?"
+REQUEST_TIME_PATTERN = rf"^({TRIP_TIME})(?:Z|[+-]\d{{2}}:\d{{2}})?\z"
+# A plain decimal number with an optional exponent: no NaN, Infinity, hex or type suffix.
+# Surrounding white space is allowed.
+DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 DECIMAL_PATTERN = rf"^\s*({DECIMAL})\s*$"
-# An integral number: digits with an optional all-zero fraction ('2.0' is 2).
-INTEGRAL_PATTERN = r"^\s*([+-]?\d+)(?:\.0*)?\s*$"
 # Leading or trailing white space of any kind, Unicode spaces included.
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
@@ -42,11 +40,18 @@ def parse_request_time(c: Column) -> Column:
     return F.regexp_extract(c, REQUEST_TIME_PATTERN, 1).try_cast("timestamp_ntz")
 
 
+def _only(value: Column, test) -> Column:
+    """``value`` where it passes ``test``, else NULL, with ``value`` written once in the plan."""
+    return F.get(F.filter(F.array(value), test), 0)
+
+
 def parse_decimal(c: Column) -> Column:
     """Finite decimal text (surrounding white space ignored) to the nearest double."""
-    return F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast("double")
+    value = F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast("double")
+    return _only(value, lambda v: F.abs(v) < float("inf"))
 
 
 def parse_integral(c: Column) -> Column:
-    """Text holding an integral number ('2.0', ' 1') to bigint; '1.5' and 'NaN' give NULL."""
-    return F.regexp_extract(c, INTEGRAL_PATTERN, 1).try_cast("bigint")
+    """Text holding an integral number ('2.0', ' 1', '1e3') to bigint; '1.5' and 'NaN' give NULL."""
+    value = F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast("decimal(38,18)")
+    return _only(value, lambda v: v == F.floor(v)).try_cast("bigint")

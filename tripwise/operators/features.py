@@ -14,8 +14,6 @@ from tripwise.functions.geo import bearing, haversine, manhattan
 
 # Landmarks whose distances are model inputs, in feature order.
 DEFAULT_LANDMARK_CODES = ("JFK", "LGA")
-# Landmarks are read to the driver to become constants; more than this is an error.
-MAX_LANDMARKS = 64
 
 FEATURE_COLUMNS = [
     "haversine_dist", "manhattan_dist", "direction_bearing",
@@ -30,10 +28,11 @@ DROPOFF = ("dropoff_latitude", "dropoff_longitude")
 
 
 def landmark_points(landmarks: DataFrame, codes=DEFAULT_LANDMARK_CODES) -> list[tuple[str, float, float]]:
-    """The named landmarks as (code, latitude, longitude), size-checked before collecting."""
-    rows = landmarks.select("code", "latitude", "longitude").limit(MAX_LANDMARKS + 1).collect()
-    if len(rows) > MAX_LANDMARKS:
-        raise ValueError(f"landmarks table holds more than {MAX_LANDMARKS} rows")
+    """The named landmarks as (code, latitude, longitude); only these reach the driver, as constants."""
+    if not codes:
+        return []
+    wanted = landmarks.where(F.col("code").isin(list(codes))).dropDuplicates(["code"])
+    rows = wanted.select("code", "latitude", "longitude").collect()
     by_code = {r["code"]: (float(r["latitude"]), float(r["longitude"])) for r in rows}
     missing = [c for c in codes if c not in by_code]
     if missing:
@@ -68,10 +67,11 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
     }
 
 
-def trip_features(df: DataFrame, landmarks: DataFrame, include_target: bool = True,
+def trip_features(df: DataFrame, landmarks: DataFrame | None, include_target: bool = True,
                   codes=DEFAULT_LANDMARK_CODES) -> DataFrame:
     """Append the 14 features (and ``log_trip_duration`` when asked and possible).
 
+    Without ``codes`` there are no landmark distances, and ``landmarks`` is not read.
     ``pickup_datetime`` may be ``timestamp_ntz`` or text; text is cast strictly,
     so an unreadable time fails the job rather than silently becoming NULL.
     """

@@ -50,9 +50,9 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
 
 def _checked(texts: DataFrame) -> DataFrame:
     raw = {f: F.col(f"__raw_{f}") for f in PARSED_COLUMNS}
-    passengers = F.coalesce(parse_integral(raw["passenger_count"]), F.when(raw["passenger_count"].isNull(),
-                                                                           F.lit(DEFAULT_PASSENGERS)))
-    vendor = F.coalesce(parse_integral(raw["vendor_id"]), F.when(raw["vendor_id"].isNull(), F.lit(DEFAULT_VENDOR)))
+    absent = lambda field: F.col("__obj") & raw[field].isNull()  # an unreadable payload gets no defaults
+    passengers = F.coalesce(parse_integral(raw["passenger_count"]), F.when(absent("passenger_count"), F.lit(DEFAULT_PASSENGERS)))
+    vendor = F.coalesce(parse_integral(raw["vendor_id"]), F.when(absent("vendor_id"), F.lit(DEFAULT_VENDOR)))
     values = texts.select(
         *[c for c in texts.columns if not c.startswith("__raw_")],
         *[F.col(f"__raw_{f}") for f in PARSED_COLUMNS],
@@ -60,7 +60,7 @@ def _checked(texts: DataFrame) -> DataFrame:
         *[parse_decimal(raw[c]).alias(c) for c in COORDINATES],
         passengers.cast("bigint").alias("passenger_count"),
         vendor.cast("bigint").alias("vendor_id"),
-        normalized_flag(raw["store_and_fwd_flag"]).alias("store_and_fwd_flag"),
+        F.coalesce(raw["store_and_fwd_flag"], F.when(absent("store_and_fwd_flag"), F.lit(DEFAULT_FLAG))).alias("store_and_fwd_flag"),
     )
     reason = F.when(~F.col("__obj"), F.lit("payload is not a JSON object"))
     reason = reason.when(F.col("__raw_pickup_datetime").isNull(), F.lit("pickup_datetime is required"))
@@ -72,18 +72,27 @@ def _checked(texts: DataFrame) -> DataFrame:
         F.col("passenger_count").isNull() | ~F.col("passenger_count").between(MIN_PASSENGERS, MAX_PASSENGERS),
         F.lit(f"passenger_count must be an integer from {MIN_PASSENGERS} to {MAX_PASSENGERS}"))
     reason = reason.when(F.col("vendor_id").isNull(), F.lit("vendor_id must be an integer"))
-    reason = reason.when(F.col("store_and_fwd_flag").isNull(), F.lit("store_and_fwd_flag must be Y or N"))
     return values.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
 def checked_requests(requests: DataFrame) -> DataFrame:
-    """Every request row with ``valid``, ``reason``, the parsed values and the raw field texts."""
-    return _checked(parse_payloads(requests))
+    """Every request row with the joint verdict of ``validate_requests`` and ``normalize_flag``.
+
+    Holds ``valid``, ``reason``, the parsed values with the normalized flag, and the raw field texts.
+    """
+    checked = _checked(parse_payloads(requests))
+    flag = F.when(F.col("__obj"), normalized_flag(F.col("__raw_store_and_fwd_flag")))
+    reason = F.coalesce("reason", F.when(flag.isNull(), F.lit("store_and_fwd_flag must be Y or N")))
+    return (checked.withColumns({"store_and_fwd_flag": flag, "reason": reason})
+            .withColumn("valid", F.col("reason").isNull()))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """One row per request row: validity, first failing reason and the values that parsed."""
-    checked = checked_requests(requests)
+    """One row per request row: validity, first failing reason and the values that parsed.
+
+    The flag is kept as its text; ``normalize_flag`` judges it.
+    """
+    checked = _checked(parse_payloads(requests))
     parsed_ok = {
         "passenger_count": F.when(F.col("passenger_count").between(MIN_PASSENGERS, MAX_PASSENGERS),
                                   F.col("passenger_count")),
@@ -108,7 +117,7 @@ def align_features(valid_requests: DataFrame, landmarks: DataFrame) -> DataFrame
 
 
 def aligned_requests(requests: DataFrame, landmarks: DataFrame) -> DataFrame:
-    return align_features(validate_requests(requests).filter(F.col("valid")), landmarks)
+    return align_features(checked_requests(requests).filter(F.col("valid")), landmarks)
 
 
 def validity_by_day(checked: DataFrame) -> DataFrame:

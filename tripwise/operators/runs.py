@@ -10,7 +10,10 @@ feeds every later step.
 from __future__ import annotations
 
 import os
+import re
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,22 +33,32 @@ FLOAT_TEXT = r"(?i)^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|inf(inity)?|nan)$"
 LINE_BREAK = r"\r\n|\r|\n"
 
 
-def _qualified(root: str) -> str:
-    if "://" in root:
-        return root.rstrip("/").replace("file:///", "file:/")
-    return "file:" + os.path.abspath(root)
-
-
 def read_store_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` as ``(path, content)``, paths relative to ``root``.
 
-    Files and folders whose names start with '.' or '_' are not listed.
+    Spark's own file sources skip names that start with '.' or '_', which
+    parameters and metrics may have. So the driver lists the runs' folders
+    alone, and tasks list and read the files in them.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    prefix = _qualified(root) + "/"
-    rel = F.when(F.col("path").startswith(prefix), F.substring(F.col("path"), len(prefix) + 1, 1 << 20))
-    return files.select(rel.alias("path"), F.col("content").cast("string").alias("content")).filter(
-        F.col("path").isNotNull())
+    uri = root if "://" in root or root.startswith("file:") else "file://" + os.path.abspath(root)
+    uri = re.sub("^file:/*", "file:///", uri).rstrip("/")
+    store, base = fs.FileSystem.from_uri(uri)
+    below = lambda path: [f for f in store.get_file_info(fs.FileSelector(path)) if f.type == fs.FileType.Directory]
+    runs = [(run.path,) for experiment in below(base) for run in below(experiment.path)]
+
+    def read(batches):
+        source, top = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for run in batch["run"]:
+                rows = []
+                for file in source.get_file_info(fs.FileSelector(run, recursive=True)):
+                    if file.type == fs.FileType.File:
+                        with source.open_input_stream(file.path) as stream:
+                            rows.append((file.path[len(top):].lstrip("/"), stream.read().decode("utf-8", "replace")))
+                yield pd.DataFrame(rows, columns=["path", "content"], dtype=object)
+
+    folders = spark.createDataFrame(runs, "run string")
+    return folders.repartition(max(1, min(len(runs), 4 * spark.sparkContext.defaultParallelism))).mapInPandas(read, "path string, content string")
 
 
 def _lines(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripwise.plans.trips_sql import DEC_PATTERN, INT_PATTERN
+from tripwise.plans.trips_sql import DEC_PATTERN, whole
 
 REQUEST_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?$"
 EDGE_SPACE = r"^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$"
@@ -29,8 +29,8 @@ parsed AS (
     TRY_CAST(regexp_extract(t_plat, '{DEC_PATTERN}', 1) AS DOUBLE) AS pickup_latitude,
     TRY_CAST(regexp_extract(t_dlon, '{DEC_PATTERN}', 1) AS DOUBLE) AS dropoff_longitude,
     TRY_CAST(regexp_extract(t_dlat, '{DEC_PATTERN}', 1) AS DOUBLE) AS dropoff_latitude,
-    CASE WHEN t_pass IS NULL THEN 1 ELSE TRY_CAST(regexp_extract(t_pass, '{INT_PATTERN}', 1) AS BIGINT) END AS n_pass,
-    CASE WHEN t_vendor IS NULL THEN 1 ELSE TRY_CAST(regexp_extract(t_vendor, '{INT_PATTERN}', 1) AS BIGINT) END AS vendor_id,
+    CASE WHEN t_pass IS NULL THEN 1 ELSE {whole('t_pass')} END AS n_pass,
+    CASE WHEN t_vendor IS NULL THEN 1 ELSE {whole('t_vendor')} END AS vendor_id,
     upper(regexp_replace(coalesce(t_flag, 'N'), '{EDGE_SPACE}', '', 'g')) AS flag_norm
   FROM parsed
 ), judged AS (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 import logging
 import os
 from dataclasses import dataclass
@@ -156,36 +157,45 @@ def evaluate(model: PipelineModel, validation: DataFrame) -> dict:
 
 def _fit_and_evaluate(spark: SparkSession, spec: md.ModelSpec, data: TrainingData, stats: prep.PrepStats) -> dict:
     start = now()
+    loaded = md.is_stored(spark, spec, model_store(spark), data.fingerprint)
     try:
         model = md.fit_or_load(spec, data.train, model_store(spark), data.fingerprint, stats)
         return {"spec": spec, "model": model, "metrics": evaluate(model, data.validation),
-                "status": "FINISHED", "start": start, "end": now()}
+                "status": "FINISHED", "start": start, "end": now(), "loaded": loaded}
     except Exception as exc:  # one failing model must not stop the comparison
         log.exception("fit of %s failed: %s", spec.name, exc)
-        return {"spec": spec, "model": None, "metrics": None, "status": "FAILED", "start": start, "end": now()}
+        return {"spec": spec, "model": None, "metrics": None, "status": "FAILED", "start": start, "end": now(), "loaded": False}
 
 
 def compare(spark: SparkSession, data: TrainingData, runs_table: str | None = None,
-            parallel_fits: int = len(md.MODEL_SPECS)) -> tuple[list[dict], dict]:
-    """Fit (or load) every model on the shared split; evaluate on the same validation rows.
+            specs: list[md.ModelSpec] = md.MODEL_SPECS, parallel_fits: int = len(md.MODEL_SPECS)) -> tuple[list[dict], dict]:
+    """Fit (or load) every model of ``specs`` on the shared split; evaluate on the same validation rows.
 
     The fits are independent Spark jobs, submitted from ``parallel_fits``
     driver threads so their many small per-level jobs share the cluster.
-    Every fit is recorded as a run when ``runs_table`` is given; a fit that
-    raises is recorded as FAILED and the others go on.
+    When ``runs_table`` is given, each fit is recorded as a run as soon as it
+    ends; a model loaded from the store is not a fit. A fit that raises is
+    recorded as FAILED and the others go on.
     """
     stats = prep.fit_prep_stats(data.train)
+    appending = Lock()
+
+    def run(spec: md.ModelSpec) -> dict:
+        out = _fit_and_evaluate(spark, spec, data, stats)
+        if runs_table and not out["loaded"]:
+            with appending:  # writers to one table must take turns
+                append_run(spark, runs_table, EXPERIMENT, spec.name, out["status"], spec.params, out["metrics"],
+                           data.fingerprint, out["start"], out["end"])
+        return out
+
     with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
-        outcomes = list(pool.map(lambda spec: _fit_and_evaluate(spark, spec, data, stats), md.MODEL_SPECS))
+        outcomes = list(pool.map(run, specs))
     results, models = [], {}
     for out in outcomes:
         spec = out["spec"]
         if out["status"] == "FINISHED":
             models[spec.name] = out["model"]
             results.append({"ordinal": spec.ordinal, "model": spec.name, **out["metrics"]})
-        if runs_table:
-            append_run(spark, runs_table, EXPERIMENT, spec.name, out["status"], spec.params, out["metrics"],
-                       data.fingerprint, out["start"], out["end"])
     return results, models
 
 
@@ -266,12 +276,13 @@ class TrainingOutcome:
     leaderboard_dir: str
 
 
-def train_and_publish(spark: SparkSession, root: str, out_dir: str | None = None) -> TrainingOutcome:
-    """Fit, rank and log the five models, write the leaderboard and save the best one."""
+def train_and_publish(spark: SparkSession, root: str, out_dir: str | None = None,
+                      specs: list[md.ModelSpec] = md.MODEL_SPECS) -> TrainingOutcome:
+    """Fit, rank and log the models of ``specs``, write the leaderboard and save the best one."""
     out_dir = out_dir or fresh_subdir(spark, "training")
     data = training_data(spark, root)
     runs_table = os.path.join(out_dir, "runs")
-    results, models = compare(spark, data, runs_table)
+    results, models = compare(spark, data, runs_table, specs)
     board = ranked(_results_frame(spark, results)).select("model", "rmsle", "rmse_sec", "mae_sec", "r2", "rank", "ordinal")
     board_dir = os.path.join(out_dir, "leaderboard")
     write_csv_report(board.orderBy("rank").select("rank", "model", "rmsle", "rmse_sec", "mae_sec", "r2"), board_dir)
@@ -287,9 +298,14 @@ def train_duration_models(spark: SparkSession, root: str) -> DataFrame:
     return train_and_publish(spark, root).board
 
 
+def train_daily_models(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the three quicker models at full size, rank them and save the best; returns the ranking."""
+    return train_and_publish(spark, root, specs=md.DAILY_SPECS).board
+
+
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Save the best model, reload it as a new job would, and report its metadata."""
-    outcome = train_and_publish(spark, root)
+    """Save the best daily model, reload it as a new job would, and report its metadata."""
+    outcome = train_and_publish(spark, root, specs=md.DAILY_SPECS)
     _, meta = load_model(spark, outcome.model_dir)
     return metadata_frame(spark, meta)
 

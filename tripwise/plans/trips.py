@@ -71,8 +71,13 @@ def featured_trips(spark: SparkSession, root: str, include_target: bool = True)
     return feat.trip_features(cleaned_trips(spark, root), landmarks(spark, root), include_target)
 
 
+def plain_features(spark: SparkSession, root: str) -> DataFrame:
+    """Clean trips with the features that need no landmarks."""
+    return feat.trip_features(cleaned_trips(spark, root), None, codes=())
+
+
 def _feature_subset(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    return featured_trips(spark, root).select("id", *names)
+    return plain_features(spark, root).select("id", *names)
 
 
 def haversine_distances(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +93,7 @@ def trip_bearings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airport_distances(spark: SparkSession, root: str) -> DataFrame:
-    return _feature_subset(spark, root, ["jfk_pickup_dist", "jfk_dropoff_dist",
-                                         "lga_pickup_dist", "lga_dropoff_dist"])
+    return featured_trips(spark, root).select("id", "jfk_pickup_dist", "jfk_dropoff_dist", "lga_pickup_dist", "lga_dropoff_dist")
 
 
 def pickup_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +113,7 @@ def duration_target(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_trip_features(spark: SparkSession, root: str) -> DataFrame:
-    return _feature_subset(spark, root, [*feat.FEATURE_COLUMNS, feat.TARGET_COLUMN])
+    return featured_trips(spark, root).select("id", *feat.FEATURE_COLUMNS, feat.TARGET_COLUMN)
 
 
 def profile_by_hour(clean_with_features: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ def profile_by_hour(clean_with_features: DataFrame) -> DataFrame:
 
 
 def trip_profile_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return profile_by_hour(featured_trips(spark, root))
+    return profile_by_hour(plain_features(spark, root))
 
 
 def process_trips(raw: DataFrame, landmark_table: DataFrame, out_path: str) -> DataFrame:

@@ -6,16 +6,17 @@ anchored patterns, uniqueness by a window count, rules as plain predicates.
 
 from __future__ import annotations
 
-INT_PATTERN = r"^\s*([+-]?\d+)(?:\.0*)?\s*$"
-DEC_PATTERN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,2})?)\s*$"
+DEC_PATTERN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)$"
 
 RAW = ["id", "vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count", "pickup_longitude",
        "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "store_and_fwd_flag", "trip_duration"]
 
 
-def _int(c: str) -> str:
-    return f"TRY_CAST(regexp_extract({c}, '{INT_PATTERN}', 1) AS BIGINT)"
+def whole(c: str) -> str:
+    """A whole number from text: the value must equal its own rounding."""
+    value = f"TRY_CAST(regexp_extract({c}, '{DEC_PATTERN}', 1) AS DOUBLE)"
+    return f"CASE WHEN {value} = round({value}) THEN TRY_CAST({value} AS BIGINT) END"
 
 
 def _dec(c: str) -> str:
@@ -41,10 +42,10 @@ def bearing(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 
 COERCED_COLUMNS = (
-    f"id, {_int('vendor_id')} AS vendor_id, pickup_datetime, dropoff_datetime, "
-    f"{_int('passenger_count')} AS passenger_count, {_dec('pickup_longitude')} AS pickup_longitude, "
+    f"id, {whole('vendor_id')} AS vendor_id, pickup_datetime, dropoff_datetime, "
+    f"{whole('passenger_count')} AS passenger_count, {_dec('pickup_longitude')} AS pickup_longitude, "
     f"{_dec('pickup_latitude')} AS pickup_latitude, {_dec('dropoff_longitude')} AS dropoff_longitude, "
-    f"{_dec('dropoff_latitude')} AS dropoff_latitude, store_and_fwd_flag, {_int('trip_duration')} AS trip_duration"
+    f"{_dec('dropoff_latitude')} AS dropoff_latitude, store_and_fwd_flag, {whole('trip_duration')} AS trip_duration"
 )
 TYPES_OK = ("id IS NOT NULL AND vendor_id IS NOT NULL AND passenger_count IS NOT NULL AND trip_duration IS NOT NULL "
             "AND pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL AND dropoff_longitude IS NOT NULL "

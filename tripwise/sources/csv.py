@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwise.sources.tables import RAW_TRIP_SCHEMA
 
@@ -19,14 +23,28 @@ TEXT_OPTIONS = {
 def read_trip_csv(spark: SparkSession, paths, multiline: bool = False) -> DataFrame:
     """Raw trips from headered CSV files, every value as text, columns matched by header name.
 
-    Nothing is inferred or trimmed. Files stay splittable unless ``multiline``
-    (needed only when quoted values hold line breaks).
+    Each file's header is read first, and files with the same header are then
+    read together, so files may order their columns differently. A column that
+    a file lacks is NULL there; one that trips do not have is left out. Folders
+    are searched for ``*.csv``. Nothing is inferred or trimmed. Files stay
+    splittable unless ``multiline`` (needed only when quoted values hold line
+    breaks).
     """
-    reader = spark.read.schema(RAW_TRIP_SCHEMA).options(**TEXT_OPTIONS) \
-        .option("enforceSchema", "false").option("mode", "FAILFAST")
-    if multiline:
-        reader = reader.option("multiLine", "true")
-    return reader.csv(paths)
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(paths).inputFiles()
+    options = {**TEXT_OPTIONS, "multiLine": str(multiline).lower()}
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda f: tuple(spark.read.options(**options).csv(f).columns), files))
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files):
+        if header:
+            alike.setdefault(header, []).append(file)
+    parts = [spark.createDataFrame([], RAW_TRIP_SCHEMA)] if not alike else []
+    for header, group in alike.items():
+        schema = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
+        rows = spark.read.schema(schema).options(**options).option("mode", "FAILFAST").csv(group)
+        parts.append(rows.select(*[F.col(f"`{f.name}`") if f.name in header else F.lit(None).cast("string").alias(f.name)
+                                   for f in RAW_TRIP_SCHEMA]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_trip_csv(df: DataFrame, path: str, files: int | None = None) -> None:

@@ -16,8 +16,7 @@ import zipfile
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwise.sources.csv import TEXT_OPTIONS as CSV_TEXT_OPTIONS
-from tripwise.sources.csv import has_files
+from tripwise.sources.csv import has_files, read_trip_csv
 from tripwise.sources.tables import RAW_TRIP_SCHEMA
 
 COLUMNS = [f.name for f in RAW_TRIP_SCHEMA.fields]
@@ -75,8 +74,7 @@ def read_raw_trip_folder(spark: SparkSession, folder: str) -> DataFrame:
     A folder holding neither is an error, never an empty result.
     """
     if has_files(spark, folder, "*.csv"):
-        return spark.read.schema(RAW_TRIP_SCHEMA).options(**CSV_TEXT_OPTIONS).option("pathGlobFilter", "*.csv") \
-            .option("recursiveFileLookup", "true").csv(folder)
+        return read_trip_csv(spark, folder)
     if has_files(spark, folder, "*.zip"):
         return read_zipped_trip_csv(spark, folder)
     raise FileNotFoundError(f"no CSV file or zip archive in {folder}")
