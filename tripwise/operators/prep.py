@@ -142,8 +142,8 @@ class PrepStats:
         """SQL term re-centring each one-hot block of a full-rank linear fit.
 
         The minimum-norm solution of the full encoding has block effects that
-        sum to zero, so a value never seen in training contributes nothing; a
-        seen value keeps its fitted prediction.
+        sum to zero, so a value never seen in training gets the block's mean
+        effect; a seen value keeps its fitted prediction.
         """
         terms = []
         for c in self.categorical:
@@ -151,7 +151,7 @@ class PrepStats:
             effects = [0.0] + [coefficients.get(f"oh__{c}__{j}", 0.0) for j in range(1, len(levels))]
             mean = sum(effects) / len(effects)
             seen = ", ".join(_text_literal(v) for v in levels)
-            terms.append(f"(CASE WHEN `cat__{c}` IN ({seen}) THEN {_double_literal(-mean)} ELSE 0.0D END)")
+            terms.append(f"(CASE WHEN `cat__{c}` IN ({seen}) THEN 0.0D ELSE {_double_literal(mean)} END)")
         return " + ".join(terms) if terms else "0.0D"
 
     @property
