@@ -230,5 +230,6 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = personal_spans(docs, fit_detector(docs))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     exact = F.filter("spans", lambda s: s.exact)
-    counts = [F.size(F.filter(exact, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform(exact, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(exact), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
