@@ -111,7 +111,7 @@ def test_quality_without_labels_or_text(spark, odd_docs):
     assert {r.score for r in quality.quality_scores(odd_docs, model).collect()} == {0.5}
 
 
-@pytest.mark.parametrize("crowd", [300, 1])
+@pytest.mark.parametrize("crowd", [300, 3, 1])
 def test_repeats_equal_brute_force(spark, odd_docs, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "BLOCK_PIECES", crowd)
     length, texts = 400, {r.doc_id: (r.text or "").encode() for r in odd_docs.collect()}
@@ -125,6 +125,19 @@ def test_repeats_equal_brute_force(spark, odd_docs, monkeypatch, crowd):
         assert got[doc] == bytes(c for c, g in zip(text, gone) if not g)
 
 
+def test_repeats_around_a_crowded_passage(spark, monkeypatch):
+    """Many texts share a passage; some also share what stands beside it, on one side or both."""
+    monkeypatch.setattr(repeats, "BLOCK_PIECES", 4)
+    shared = prose(50, 30)[:200]
+    texts = [prose(60 + k % 9, 60) + shared + prose(90 + k % 7, 60) for k in range(40)] + [prose(60, 60)[-150:] + shared + "x" * 40]
+    data = [t.encode() for t in texts]
+    seen = collections.Counter(t[k:k + 400] for t in data for k in range(len(t) - 399))
+    got = {r.doc_id: r.kept for r in repeats.without_repeats(frame(spark, list(enumerate(texts)))).collect()}
+    for doc, text in enumerate(data):
+        gone = {k + j for k in range(len(text) - 399) if seen[text[k:k + 400]] > 1 for j in range(400)}
+        assert bytes(got[doc]) == bytes(c for j, c in enumerate(text) if j not in gone)
+
+
 def test_tokens_equal_the_tokenizers_library(spark, odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_FILE)
     library = Tokenizer.from_file(path)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm.storage import saved, table
-from tripwise.llm.texts import mixed, prefix_sums, slices, span_hashes
+from tripwise.llm.texts import prefix_sums, slices, span_hashes
 
 ANCHOR_BYTES = 128
 BLOCK_BYTES = 400_000
-#: Anchors with more distinct surroundings than this are settled window by window.
+#: Anchors with more distinct surroundings than this are lengthened before their pieces are compared.
 BLOCK_PIECES = 300
+#: Windows that share a lengthened anchor hold it at one of so many places, fewer at each step.
+PLACES = (68, 17, 4, 1)
 _END = 255  # never a byte of UTF-8, and sorts after all of them
 
 
@@ -136,6 +140,67 @@ def _compare(batches, length: int):
         yield finish(rows)
 
 
+def _digest(data: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
+def _lengthened(batches, length: int, places: int):
+    """Cut each piece where its windows' anchor passes from one range of ``places`` places to the next.
+
+    All windows of a range also share the bytes around the anchor that each of
+    them covers. Those bytes become the new, longer anchor, so equal windows
+    stay together while pieces that differ close to the old anchor part.
+    """
+    for batch in batches:
+        out = []
+        for _, doc, check, start, place, data, copies in zip(*(c.to_pylist() for c in batch.columns)):
+            last = place - (len(data) - length)
+            for k in range(last // places, place // places + 1):
+                widest = min((k + 1) * places - 1, length - ANCHOR_BYTES)
+                high, low = min(widest, place), max(k * places, last)
+                part = data[place - high:place - low + length]
+                common = data[place - k * places:place - widest + length]
+                out.append((_digest(common + k.to_bytes(2, "little")), doc, check, start + place - high, high, part, copies,
+                            high - low + 1, _digest(part)))
+        columns = zip(*out) if out else [[]] * 9
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, pa.binary() if k == 5 else pa.int64()) for k, c in enumerate(columns)],
+            ["anchor", "id", "check", "start", "place", "data", "copies", "n", "digest"])
+
+
+def _compared(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of the single pieces among those that share an anchor."""
+    return (pieces.select("anchor", "id", "check", "start", "data", "copies")
+            .repartition("anchor").sortWithinPartitions("anchor", "id", "start")
+            .mapInArrow(lambda b: _compare(b, length), "id long, check long, start long, stop long"))
+
+
+def _crowded(pieces: DataFrame, length: int) -> list[DataFrame]:
+    """Repeated windows of pieces whose anchors have too many surroundings for one block.
+
+    Longer anchors split such a crowd. After each step, pieces equal as a whole
+    are settled by counting and small groups are compared; the rest goes on. In
+    the last step an anchor is a whole window, so nothing is left.
+    """
+    found, same = [], ["anchor", "digest", "place", "n"]
+    for places in PLACES:
+        if pieces.isEmpty():
+            break
+        parts = saved(pieces.select("anchor", "id", "check", "start", "place", "data", "copies").mapInArrow(
+            lambda b, places=places: _lengthened(b, length, places),
+            "anchor long, id long, check long, start long, place long, data binary, copies long, n long, digest long"))
+        kinds = parts.groupBy(*same).agg(F.sum("copies").alias("copies"), F.min(F.struct("id", "check", "start")).alias("one"))
+        crowds = kinds.groupBy("anchor").agg(F.count("*").alias("pieces"), F.max("copies").alias("most")).where("pieces > 1 or most > 1")
+        kinds = saved(kinds.join(crowds, "anchor").select(*same, "copies", "one.*", "pieces"))
+        found.append(parts.where("copies = 1").join(kinds.where("copies > 1").select(*same), same)
+                     .select("id", "check", "start", (F.col("start") + F.col("n") + length - 1).alias("stop")))
+        texts = parts.select(*same, "id", "check", "start", "data").dropDuplicates([*same, "id", "check", "start"])
+        pieces = saved(kinds.where("pieces > 1").join(texts, [*same, "id", "check", "start"]))
+        found.append(_compared(pieces.where(F.col("pieces") <= BLOCK_PIECES), length))
+        pieces = pieces.where(F.col("pieces") > BLOCK_PIECES)
+    return found
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """Documents with a key that tells texts under the same id apart."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -153,8 +218,8 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Runs of windows are brought together by a common anchor. Runs equal as a
     whole are settled by counting. Runs that share an anchor but differ are
     compared in blocks, by ``repeated_starts``. An anchor with very many
-    different surroundings would outgrow a block; each of its windows is
-    counted by its hash instead.
+    different surroundings would outgrow a block; it is lengthened first, which
+    parts them (see ``_crowded``).
 
     Null and short texts keep all they have. A repeated row is a repeat like
     any other, so both copies go. Other columns are ignored.
@@ -179,7 +244,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
              .select("id", "check", "start", (F.col("start") + F.col("n") + length - 1).alias("stop")))
 
     wanted = (pieces.where("pieces > 1").groupBy("id", "check")
-              .agg(F.collect_list(F.struct("start", "n", "anchor", "copies", "pieces")).alias("wanted")))
+              .agg(F.collect_list(F.struct("start", "n", "place", "anchor", "copies", "pieces")).alias("wanted")))
 
     def fetch(batches):
         for batch in batches:
@@ -187,30 +252,15 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             for doc, check, text, parts in zip(ids, checks, texts, lists):
                 data = text.encode()
                 yield pa.RecordBatch.from_pylist([{
-                    "anchor": p["anchor"], "id": doc, "check": check, "start": p["start"],
+                    "anchor": p["anchor"], "id": doc, "check": check, "start": p["start"], "place": p["place"],
                     "data": data[p["start"]:p["start"] + p["n"] + length - 1], "copies": p["copies"], "pieces": p["pieces"]} for p in parts])
 
-    kind = "anchor long, id long, check long, start long, data binary, copies long, pieces long"
+    kind = "anchor long, id long, check long, start long, place long, data binary, copies long, pieces long"
     texts = saved(keyed.select("id", "check", "text").join(wanted, ["id", "check"]).mapInArrow(fetch, kind))
-    spans = "id long, check long, start long, stop long"
-    compared = (texts.where(F.col("pieces") <= BLOCK_PIECES).drop("pieces").repartition("anchor").sortWithinPartitions("anchor", "id", "start")
-                .mapInArrow(lambda b: _compare(b, length), spans))
-
-    def windows(batches):
-        for batch in batches:
-            for anchor, doc, check, start, data, *_ in zip(*(c.to_pylist() for c in batch.columns)):
-                sums = prefix_sums(np.frombuffer(data, np.uint8))
-                at = np.arange(len(data) - length + 1)
-                hashes = span_hashes(sums, at, at + length)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(at), v)) for v in (doc, check)] + [pa.array(at + start), pa.array(hashes.view(np.int64)),
-                    pa.array(mixed(hashes + np.uint64(anchor & (1 << 63) - 1)).view(np.int64))], ["id", "check", "start", "h1", "h2"])
-
-    crowded = texts.where(F.col("pieces") > BLOCK_PIECES).mapInArrow(windows, "id long, check long, start long, h1 long, h2 long")
-    often = crowded.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1").select("h1", "h2")
-    single = crowded.join(often, ["h1", "h2"]).select("id", "check", "start", (F.col("start") + length).alias("stop"))
-
-    gone = whole.union(compared).union(single).groupBy("id", "check").agg(F.collect_set(F.struct("start", "stop")).alias("gone"))
+    gone = whole.union(_compared(texts.where(F.col("pieces") <= BLOCK_PIECES), length))
+    for spans in _crowded(texts.where(F.col("pieces") > BLOCK_PIECES), length):
+        gone = gone.union(spans)
+    gone = gone.groupBy("id", "check").agg(F.collect_set(F.struct("start", "stop")).alias("gone"))
 
     def remove(batches):
         for batch in batches:
