@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwise.operators import validate as val
+from tripwise.plans import trips
 from tripwise.sources.tables import RAW_TRIP_SCHEMA
 
 GOOD = dict(vendor_id="1", pickup_datetime="2016-03-01 10:00:00", dropoff_datetime="2016-03-01 10:10:00",
@@ -75,3 +76,23 @@ def test_clean_ids_unique_and_observed_counts(spark, data_dir):
     counts = report.counts()
     assert counts["kept"] == len(rows) and counts["input"] == raw.count()
     assert counts["dropped"] == counts["input"] - counts["kept"]
+
+
+def test_processed_trips_are_built_once_per_source(spark, data_dir, tmp_path):
+    small = f"{data_dir}/sf0.001"
+    for name in ("trips_raw", "landmarks"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    root = str(tmp_path)
+    first = trips.current_processed_path(spark, root)
+    assert trips.current_processed_path(spark, root) == first
+    built = spark.read.parquet(trips.builds_table(spark)).where(F.col("path") == first).first()
+    assert built["input"] == trips.raw_trips(spark, root).count() == built["kept"] + built["dropped"]
+    assert built["kept"] == spark.read.parquet(first).count()
+    trips.raw_trips(spark, small).limit(5).write.mode("append").parquet(f"{root}/trips_raw.parquet")
+    assert trips.current_processed_path(spark, root) != first
+
+
+def test_writing_again_replaces_the_table(spark, data_dir, tmp_path):
+    out = str(tmp_path / "new" / "trips")
+    once = trips.parquet_roundtrip(spark, f"{data_dir}/sf0.001", out).count()
+    assert trips.parquet_roundtrip(spark, f"{data_dir}/sf0.001", out).count() == once > 0

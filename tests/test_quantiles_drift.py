@@ -11,24 +11,23 @@ from tripwise.operators.quantiles import approx_quantiles, exact_quantiles
 PROBS = [0.0, 0.1, 0.3, 0.5, 0.95, 1.0]
 
 
-@pytest.mark.parametrize("limit", [100_000, 40])
-def test_exact_quantiles_match_numpy(spark, limit):
+@pytest.mark.parametrize("ranges", [None, 1, 13])
+def test_exact_quantiles_match_numpy(spark, ranges):
     rng = np.random.default_rng(3)
     groups = {"a": rng.normal(size=700), "b": np.full(300, 0.5), "c": rng.integers(0, 4, 101).astype(float),
               "d": np.array([7.0])}
     pdf = pd.DataFrame([(g, float(v)) for g, vals in groups.items() for v in vals], columns=["g", "x"])
-    got = exact_quantiles(spark.createDataFrame(pdf), "x", PROBS, ["g"], window_limit=limit).toPandas()
+    got = exact_quantiles(spark.createDataFrame(pdf), "x", PROBS, ["g"], ranges).toPandas()
     for g, vals in groups.items():
         sub = got[got.g == g].sort_values("idx")["quantile"].to_numpy()
         assert np.allclose(sub, np.quantile(vals, PROBS), rtol=0, atol=1e-12)
 
 
-def test_exact_quantiles_deep_rounds(spark):
-    # One far outlier puts almost every value in the first bucket, forcing all three rounds.
+def test_exact_quantiles_with_far_outliers(spark):
     rng = np.random.default_rng(5)
     vals = np.concatenate([rng.random(1000), [1e12, -3.0], np.full(60, 0.25)])
     df = spark.createDataFrame(pd.DataFrame({"x": vals}))
-    got = exact_quantiles(df, "x", PROBS, window_limit=40).orderBy("idx").toPandas()["quantile"].to_numpy()
+    got = exact_quantiles(df, "x", PROBS, ranges=9).orderBy("idx").toPandas()["quantile"].to_numpy()
     assert np.allclose(got, np.quantile(vals, PROBS), rtol=0, atol=1e-12)
 
 

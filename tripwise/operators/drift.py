@@ -11,7 +11,8 @@ PSI semantics:
   ``psi = sum((c - r) * ln(c / r))``.
 
 Features are unpivoted to ``(feature, value)`` so the work is a fixed number
-of aggregates whatever the table width; edges are broadcast per feature.
+of aggregates whatever the table width. The edges are computed once, each side
+is counted once, and the rest works on those small tables.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwise.operators.joins import bounded_broadcast
-from tripwise.operators.quantiles import approx_quantiles, exact_quantiles, finite
+from tripwise.operators.quantiles import exact_quantiles, finite
+from tripwise.session import materialize
 
 SHARE_FLOOR = 1e-6
 LOW_BELOW = 0.10
@@ -63,22 +64,19 @@ def quantile_edges(baseline_long: DataFrame, bins: int = 10, approx: bool = Fals
     last edges stay the exact minimum and maximum.
     """
     probs = [i / bins for i in range(bins + 1)]
-    stats = baseline_long.groupBy("feature").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
     if approx:
-        q = approx_quantiles(baseline_long, "value", probs, ["feature"], accuracy)
-        q = q.join(stats, "feature").withColumn("quantile", F.when(F.col("idx") == 0, F.col("_min"))
-                                                .when(F.col("idx") == bins, F.col("_max"))
-                                                .otherwise(F.col("quantile"))).drop("_min", "_max")
+        sketch = baseline_long.groupBy("feature").agg(
+            F.min("value").alias("_min"), F.max("value").alias("_max"),
+            F.percentile_approx("value", probs, accuracy).alias("_inner"))
+        found = sketch.withColumn("_q", F.concat(F.array("_min"), F.slice("_inner", 2, bins - 1), F.array("_max")))
     else:
-        q = exact_quantiles(baseline_long, "value", probs, ["feature"])
-    quantile_edge = q.groupBy("feature").agg(
-        F.array_sort(F.array_distinct(F.collect_list("quantile"))).alias("_q"))
+        found = exact_quantiles(baseline_long, "value", probs, ["feature"]).groupBy("feature").agg(
+            F.min("quantile").alias("_min"), F.max("quantile").alias("_max"), F.collect_list("quantile").alias("_q"))
     step = F.lit(1.0 / bins)
     constant = F.transform(F.sequence(F.lit(0), F.lit(bins)), lambda i: F.when(
         i == bins, F.col("_min") + F.lit(0.5)).otherwise(F.col("_min") - F.lit(0.5) + i * step))
-    joined = stats.join(quantile_edge, "feature", "left")
-    return joined.select("feature", F.when(F.col("_min") == F.col("_max"), constant)
-                         .otherwise(F.col("_q")).alias("edges"))
+    return found.select("feature", F.when(F.col("_min") == F.col("_max"), constant)
+                        .otherwise(F.array_sort(F.array_distinct("_q"))).alias("edges"))
 
 
 def _bin_of(edges: Column, v: Column) -> Column:
@@ -89,9 +87,9 @@ def _bin_of(edges: Column, v: Column) -> Column:
     return F.when(inside, F.least(idx, k - 2))
 
 
-def _bin_counts(long: DataFrame, edges: DataFrame, segments=()) -> DataFrame:
+def bin_counts(long: DataFrame, edges: DataFrame, segments=()) -> DataFrame:
     """Per (segments, feature, bin) counts of in-range values, plus out-of-range counts (bin -1)."""
-    with_edges = long.join(bounded_broadcast(edges), "feature")
+    with_edges = long.join(edges, "feature")
     binned = with_edges.select(*segments, "feature", F.coalesce(_bin_of(F.col("edges"), F.col("value")),
                                                                 F.lit(-1)).alias("bin"))
     return binned.groupBy(*segments, "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
@@ -117,12 +115,11 @@ def _shares(counts: DataFrame, grid: DataFrame, prefix: str, segments=()) -> Dat
     return out.select(*segments, "feature", "bin", "lower", "upper", share.alias(f"{prefix}_share"))
 
 
-def bin_shares(baseline_long: DataFrame, current_long: DataFrame, edges: DataFrame, segments=()) -> DataFrame:
+def bin_shares(baseline_counts: DataFrame, current_counts: DataFrame, edges: DataFrame, segments=()) -> DataFrame:
     """``segments..., feature, bin, lower, upper, baseline_share, current_share``."""
     grid = bin_grid(edges)
-    base = _shares(_bin_counts(baseline_long, edges), grid, "baseline")
-    cur_counts = _bin_counts(current_long, edges, segments)
-    cur = _shares(cur_counts, grid, "current", segments)
+    base = _shares(baseline_counts, grid, "baseline")
+    cur = _shares(current_counts, grid, "current", segments)
     return cur.join(base.drop("lower", "upper"), ["feature", "bin"]).select(
         *segments, "feature", "bin", "lower", "upper", "baseline_share", "current_share")
 
@@ -154,10 +151,10 @@ def drift_report(baseline: DataFrame, current: DataFrame, bins: int = 10, segmen
         cur_src = current.withColumn("segment", segment)
         segs = ["segment"]
     cur_long = to_long(cur_src, features, keep=segs)
-    edges = quantile_edges(base_long, bins, approx, accuracy)
-    shares = bin_shares(base_long, cur_long, edges, segs)
+    edges = materialize(quantile_edges(base_long, bins, approx, accuracy), "edges")
+    counts = materialize(bin_counts(cur_long, edges, segs), "current_counts")
+    shares = bin_shares(materialize(bin_counts(base_long, edges), "baseline_counts"), counts, edges, segs)
     psi = psi_from_shares(shares, segs)
-    counts = _bin_counts(cur_long, edges, segs)
     present = counts.groupBy(*segs, "feature").agg(
         F.sum(F.when(F.col("bin") >= 0, F.col("n")).otherwise(0)).alias("_in"),
         F.sum(F.when(F.col("bin") < 0, F.col("n")).otherwise(0)).alias("out_of_range"))

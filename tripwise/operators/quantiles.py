@@ -1,19 +1,16 @@
 """Exact and approximate quantiles per group, bounded in memory at any scale.
 
 ``exact_quantiles`` returns the linearly interpolated quantile (position
-``q * (n - 1)`` among the sorted values, as NumPy's default) without ever
-holding a whole large group in one task:
+``q * (n - 1)`` among the sorted values, as NumPy's default):
 
-* groups of at most ``window_limit`` values are ranked directly with a
-  window function partitioned by group;
-* a larger group is resolved by radix selection: counts of nested
-  equal-width buckets locate the bucket holding each wanted rank, and only
-  that bucket's values go on to the next round (see ``_rank_large_groups``).
+1. equal values are counted, so a value held by most rows becomes one row;
+2. the counted values are sorted into ranges over all tasks, and written once;
+3. the sizes of the ranges tell which of them hold a wanted rank, and only
+   those are ranked.
 
-Every pass is a partial hash aggregate or a broadcast equi-join against a
-small table of targets (bounded by groups x ranks), so a group or value held
-by a third of the rows is combined map-side and never lands whole in one task. ``approx_quantiles`` is the one-pass sketch for when
-an answer within a rank tolerance is enough.
+A range is a share of all distinct values, whatever the sizes of the groups.
+``approx_quantiles`` is the one-pass sketch for when an answer within a rank
+tolerance is enough.
 """
 
 from __future__ import annotations
@@ -21,12 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwise.operators.joins import bounded_broadcast
-from tripwise.session import shared_dir
-
-WINDOW_LIMIT = 1_000_000
-RADIX = 1 << 16
-MAX_DEPTH = 3
+from tripwise.session import materialize
 
 
 def finite(c: Column) -> Column:
@@ -42,126 +34,36 @@ def approx_quantiles(df: DataFrame, value: str, probs, keys=(), accuracy: int =
         "prob", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("idx") + 1))
 
 
-def exact_quantiles(df: DataFrame, value: str, probs, keys=(), window_limit: int = WINDOW_LIMIT) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs, keys=(), ranges: int | None = None) -> DataFrame:
     """Interpolated quantiles of ``value`` per ``keys`` group: ``keys..., idx, prob, quantile``.
 
     ``df`` should hold only finite values (see ``finite``); groups with no rows
-    get no rows.
+    get no rows. ``ranges`` sets the number of sorted ranges; by default Spark
+    sizes them.
     """
-    shared_dir(df.sparkSession)
-    keys = list(keys)
-    out_keys = list(keys)
-    if not keys:
-        # A constant group key keeps every step an equi-join on the group.
-        df = df.withColumn("_all", F.lit(0))
-        keys = ["_all"]
-    probs = [float(p) for p in probs]
-    values = df.select(*keys, F.col(value).cast("double").alias("_v"))
-    stats = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-
-    # One target row per (group, quantile index, lower/upper neighbour rank).
-    prob_arr = F.array(*[F.lit(p) for p in probs])
-    targets = (
-        stats.select(*keys, "_n", "_min", "_max", F.posexplode(prob_arr).alias("idx", "prob"))
-        .withColumn("_pos", F.col("prob") * (F.col("_n") - 1))
-        .withColumn("_frac", F.col("_pos") - F.floor("_pos"))
-        .withColumn("_r", F.explode(F.array_distinct(F.array(
-            F.floor("_pos").cast("bigint"), F.ceil("_pos").cast("bigint")))))
-    )
-    ranks = targets.select(*keys, "_n", "_min", "_max", "_r").distinct()
-
-    small = _rank_small_groups(values, ranks.filter(F.col("_n") <= window_limit), keys)
-    large = _rank_large_groups(values, ranks.filter(F.col("_n") > window_limit), keys, window_limit)
-    picked = small.unionByName(large)
-
-    lo = targets.join(picked, [*keys, "_r"]).groupBy(*keys, "idx", "prob", "_pos", "_frac").agg(
-        F.min("_value").alias("_lo"), F.max("_value").alias("_hi"))
-    # Neighbours are the values at floor(pos) and ceil(pos); min/max of the two picks them.
-    return lo.select(*out_keys, "idx", "prob",
-                     (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("quantile"))
-
-
-def _rank_small_groups(values: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
-    """Values at the wanted ranks for groups small enough to rank in one task each."""
-    wanted = ranks.groupBy(*keys).agg(F.collect_set("_r").alias("_rs"))
-    w = Window.partitionBy(*keys).orderBy("_v")
-    joined = values.join(bounded_broadcast(wanted), keys)
-    ranked = joined.withColumn("_rank", F.row_number().over(w) - 1)
-    return ranked.filter(F.array_contains("_rs", F.col("_rank"))).select(
-        *keys, F.col("_rank").alias("_r"), F.col("_v").alias("_value"))
-
-
-def _prefix(x: Column, depth: int) -> Column:
-    """Nested equal-width bucket of ``x`` in [0, 1] at ``depth`` (RADIX ** depth buckets)."""
-    buckets = RADIX ** depth
-    return F.least(F.floor(x * F.lit(float(buckets))), F.lit(buckets - 1)).cast("bigint")
-
-
-def _choose(counts: DataFrame, targets: DataFrame, part: list[str], bucket: str) -> DataFrame:
-    """For each target, the bucket holding its rank, from per-bucket counts (small tables)."""
-    w = Window.partitionBy(*part).orderBy(bucket)
-    cum = counts.withColumn("_upto", F.sum("_c").over(w)).withColumn("_before", F.col("_upto") - F.col("_c"))
-    joined = targets.join(cum, part)
-    rel = F.col("_r") - F.col("below")
-    return joined.filter((rel >= F.col("_before")) & (rel < F.col("_upto")))
-
-
-def _rank_large_groups(values: DataFrame, ranks: DataFrame, keys: list[str], window_limit: int) -> DataFrame:
-    """Values at the wanted ranks for large groups, by radix selection on nested buckets.
-
-    Values map to ``x = (v - min) / (max - min)``; a depth-d bucket is
-    ``floor(x * RADIX**d)``. Counting buckets is a partial hash aggregate; each
-    deeper round joins only the values whose bucket holds a target rank (an
-    equi-join on group and bucket). A bucket whose values are all equal gives
-    its value at once; otherwise a bucket of at most ``window_limit`` values
-    is ranked. Three rounds reach buckets of width ``range / 2**48``.
-    """
-    spark = values.sparkSession
-    constant = ranks.filter(F.col("_min") == F.col("_max")).select(*keys, "_r", F.col("_min").alias("_value"))
-    varying = ranks.filter(F.col("_min") < F.col("_max"))
-    groups = bounded_broadcast(varying.select(*keys, "_min", "_max").distinct())
-    scaled = values.join(groups, keys).select(
-        *keys, "_v", ((F.col("_v") - F.col("_min")) / (F.col("_max") - F.col("_min"))).alias("_x"))
-    state = varying.select(*keys, "_r", F.lit(0).cast("bigint").alias("below"))
-    results = [constant]
-    for depth in range(1, MAX_DEPTH + 1):
-        if depth == 1:
-            counted = scaled.withColumn("_b", _prefix(F.col("_x"), 1))
-            part = keys
-        else:
-            live = bounded_broadcast(state.select(*keys, "tid", "_p"))
-            counted = scaled.withColumn("_p", _prefix(F.col("_x"), depth - 1)).join(live, [*keys, "_p"]) \
-                .withColumn("_b", _prefix(F.col("_x"), depth))
-            part = ["tid"]
-        counts = counted.groupBy(*part, "_b").agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"),
-                                                  F.max("_v").alias("_hi"))
-        if depth == 1:
-            state = state.withColumn("tid", F.monotonically_increasing_id())
-        chosen = _choose(counts, state.select(*keys, "tid", "_r", "below") if depth > 1 else state, part, "_b")
-        state = chosen.select(*keys, "tid", "_r", (F.col("below") + F.col("_before")).alias("below"),
-                              F.col("_b").alias("_p"), "_c", "_lo", "_hi").checkpoint()
-        equal = state.filter(F.col("_lo") == F.col("_hi"))
-        results.append(equal.select(*keys, "_r", F.col("_lo").alias("_value")))
-        finish = (F.col("_c") <= window_limit) if depth < MAX_DEPTH else F.lit(True)
-        small = state.filter((F.col("_lo") < F.col("_hi")) & finish)
-        if not small.isEmpty():
-            live = bounded_broadcast(small.select(*keys, "tid", "_p", "_r", "below"))
-            inside = scaled.withColumn("_p", _prefix(F.col("_x"), depth)).join(live, [*keys, "_p"])
-            w = Window.partitionBy("tid").orderBy("_v")
-            ranked = inside.withColumn("_rank", F.row_number().over(w) - 1)
-            results.append(ranked.filter(F.col("_rank") == F.col("_r") - F.col("below"))
-                           .select(*keys, "_r", F.col("_v").alias("_value")))
-        state = state.filter((F.col("_lo") < F.col("_hi")) & ~finish)
-        if state.isEmpty():
-            break
-    out = results[0]
-    for part_df in results[1:]:
-        out = out.unionByName(part_df)
-    return out
-
-
-def _result_schema(values: DataFrame, keys: list[str]):
-    from pyspark.sql import types as T
-    fields = [values.schema[k] for k in keys]
-    return T.StructType(fields + [T.StructField("_r", T.LongType()), T.StructField("_value", T.DoubleType())])
+    group = [*keys] or ["_all"]
+    values = df.withColumn("_v", F.col(value).cast("double")) if keys else df.select(F.lit(0).alias("_all"), F.col(value).cast("double").alias("_v"))
+    counted = values.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    by = [*group, "_v"]
+    spread = counted.repartitionByRange(ranges, *by) if ranges else counted.repartitionByRange(*by)
+    placed = materialize(spread.withColumn("_range", F.spark_partition_id()), "sorted_values")
+
+    probabilities = F.array(*[F.lit(float(p)) for p in probs])
+    whole = Window.partitionBy(*group)
+    sizes = placed.groupBy(*group, "_range").agg(F.sum("_c").alias("_size")).select(
+        *group, "_range", F.sum("_size").over(whole).alias("_n"),
+        (F.sum("_size").over(whole.orderBy("_range")) - F.col("_size")).alias("_before"), "_size")
+    neighbours = F.flatten(F.transform(probabilities, lambda p: F.array(
+        F.floor(p * (F.col("_n") - 1)), F.ceil(p * (F.col("_n") - 1)))))
+    holding = sizes.withColumn("_ranks", F.filter(F.array_distinct(neighbours), lambda r: (
+        r >= F.col("_before")) & (r < F.col("_before") + F.col("_size")))).where(F.size("_ranks") > 0).drop("_size")
+
+    ranked = placed.join(holding, [*group, "_range"]).withColumn(
+        "_end", F.col("_before") + F.sum("_c").over(Window.partitionBy(*group, "_range").orderBy("_v")))
+    picked = ranked.select(*group, "_n", "_v", F.explode(F.filter("_ranks", lambda r: (
+        r >= F.col("_end") - F.col("_c")) & (r < F.col("_end")))).alias("_rank"))
+    found = picked.groupBy(*group, "_n").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
+    position = F.col("prob") * (F.col("_n") - 1)
+    low, high = F.col("_at")[F.floor(position)], F.col("_at")[F.ceil(position)]
+    return found.select(*group, "_n", "_at", F.posexplode(probabilities).alias("idx", "prob")).select(
+        *keys, "idx", "prob", (low + (position - F.floor(position)) * (high - low)).alias("quantile"))

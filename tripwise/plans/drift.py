@@ -13,25 +13,18 @@ from pyspark.sql import functions as F
 from tripwise.operators import drift as dr
 from tripwise.plans import trips
 from tripwise.plans.requests import request_features
-from tripwise.session import fresh_subdir
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared folder and return the table read back."""
-    path = fresh_subdir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from tripwise.session import materialize
 
 
 def drift_sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    baseline = trips.build_processed_trips(spark, root)
+    baseline = trips.current_processed_trips(spark, root)
     current = materialize(request_features(spark, root), "request_features")
     return baseline, current
 
 
 def baseline_edges(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     """Distinct baseline deciles of every numeric processed-trip column, in column order."""
-    baseline = trips.build_processed_trips(spark, root)
+    baseline = trips.current_processed_trips(spark, root)
     features = dr.numeric_columns(baseline, include_boolean=False)
     order = spark.createDataFrame([(i, f) for i, f in enumerate(features)], "position int, feature string")
     edges = dr.quantile_edges(dr.to_long(baseline, features), bins)
@@ -42,8 +35,8 @@ def drift_bin_shares(spark: SparkSession, root: str, bins: int = 10) -> DataFram
     baseline, current = drift_sides(spark, root)
     features = dr.shared_numeric_columns(baseline, current)
     base_long, cur_long = dr.to_long(baseline, features), dr.to_long(current, features)
-    edges = dr.quantile_edges(base_long, bins)
-    return dr.bin_shares(base_long, cur_long, edges)
+    edges = materialize(dr.quantile_edges(base_long, bins), "edges")
+    return dr.bin_shares(dr.bin_counts(base_long, edges), dr.bin_counts(cur_long, edges), edges)
 
 
 def distance_psi(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:

@@ -22,8 +22,7 @@ from tripwise.operators.fingerprint import fingerprint
 from tripwise.operators.metrics import regression_metrics
 from tripwise.operators.runlog import append_run, now, read_runs
 from tripwise.plans import trips
-from tripwise.plans.drift import materialize
-from tripwise.session import fresh_subdir, shared_dir
+from tripwise.session import fresh_subdir, materialize, shared_dir
 from tripwise.sources.parquet import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from tripwise.sources.reports import write_csv_report
 
@@ -55,14 +54,14 @@ class TrainingData:
 
 
 def training_data(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> TrainingData:
-    processed = trips.build_processed_trips(spark, root)
+    processed = trips.current_processed_trips(spark, root)
     labelled = materialize(sp.train_val_split(processed, "id", test_size, seed), "split_trips")
     fp = fingerprint(processed).first()["fingerprint"]
     return TrainingData(processed, labelled, f"{fp[:20]}-s{seed}-t{test_size}")
 
 
 def split_assignments(spark: SparkSession, root: str) -> DataFrame:
-    processed = trips.build_processed_trips(spark, root)
+    processed = trips.current_processed_trips(spark, root)
     return sp.train_val_split(processed, "id").select("id", "split")
 
 
@@ -71,19 +70,19 @@ def sampled_raw_trips(spark: SparkSession, root: str, n: int | None = None, seed
 
 
 def processed_fingerprint(spark: SparkSession, root: str) -> DataFrame:
-    return fingerprint(trips.build_processed_trips(spark, root))
+    return fingerprint(trips.processed_trips(spark, root))
 
 
 def median_fill_values(spark: SparkSession, root: str) -> DataFrame:
-    return prep.median_fills(trips.build_processed_trips(spark, root))
+    return prep.median_fills(trips.current_processed_trips(spark, root))
 
 
 def median_fill_values_approx(spark: SparkSession, root: str) -> DataFrame:
-    return prep.median_fills(trips.build_processed_trips(spark, root), approx=True)
+    return prep.median_fills(trips.current_processed_trips(spark, root), approx=True)
 
 
 def mode_fill_values(spark: SparkSession, root: str) -> DataFrame:
-    return prep.mode_fills(trips.build_processed_trips(spark, root))
+    return prep.mode_fills(trips.current_processed_trips(spark, root))
 
 
 def _imputed(processed: DataFrame) -> DataFrame:
@@ -93,17 +92,18 @@ def _imputed(processed: DataFrame) -> DataFrame:
 
 
 def scaling_values(spark: SparkSession, root: str) -> DataFrame:
-    return prep.scaling(_imputed(trips.build_processed_trips(spark, root)))
+    return prep.scaling(_imputed(trips.current_processed_trips(spark, root)))
 
 
 def category_positions(spark: SparkSession, root: str) -> DataFrame:
-    processed = trips.build_processed_trips(spark, root)
-    return prep.categories(_imputed(processed), processed)
+    processed = trips.current_processed_trips(spark, root)
+    modes = {r["feature"]: r["fill_value"] for r in prep.mode_fills(processed).collect()}
+    return prep.categories(prep.impute(processed, {}, modes), processed)
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Each trip's input vector: imputed numerics then the one-hot blocks."""
-    processed = trips.build_processed_trips(spark, root)
+    processed = trips.current_processed_trips(spark, root)
     stats = prep.fit_prep_stats(processed)
     encoded = prep.encode(processed, stats, scale_numeric=False)
     return encoded.select("id", vector_to_array("features").alias("features"))
@@ -138,7 +138,7 @@ def deep_boosting_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def full_linear_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     """The linear model fitted on every processed trip, and those trips."""
-    processed = trips.build_processed_trips(spark, root)
+    processed = trips.current_processed_trips(spark, root)
     key = fingerprint(processed).first()["fingerprint"][:20] + "-all"
     return md.fit_or_load(md.SPECS_BY_NAME["linear_regression"], processed, model_store(spark), key), processed
 

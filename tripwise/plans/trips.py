@@ -6,19 +6,17 @@ Each job takes the SparkSession and the folder holding the tables
 
 from __future__ import annotations
 
-import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.operators import features as feat
 from tripwise.operators import validate as val
-from tripwise.session import fresh_subdir
-from tripwise.sources.parquet import write_replacing
+from tripwise.session import fresh_subdir, path_exists, shared_dir
+from tripwise.sources.parquet import feature_scan, read_processed, write_replacing
 from tripwise.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 PROCESSED_COLUMNS = [
     "id", "vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count",
     "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
@@ -129,24 +127,62 @@ def trip_profile_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return profile_by_hour(plain_features(spark, root))
 
 
-def process_trips(raw: DataFrame, landmark_table: DataFrame, out_path: str) -> DataFrame:
+def process_trips(raw: DataFrame, landmark_table: DataFrame, out_path: str) -> tuple[DataFrame, dict[str, int]]:
     """Clean, enrich and write the processed trips, replacing any earlier version.
 
-    Returns the table as read back from ``out_path``; the cleaning counts are
-    logged from metrics observed during the write itself.
+    Returns the table as read back from ``out_path``, and its cleaning counts
+    (``input``, ``kept``, ``dropped``), observed during the write itself.
     """
     clean, report = val.observed_clean_trips(raw)
     processed = feat.trip_features(clean, landmark_table).select(*PROCESSED_COLUMNS)
     write_replacing(processed, out_path)
-    counts = report.counts()
-    log.info("cleaned trips: input=%(input)d kept=%(kept)d dropped=%(dropped)d", counts)
-    return processed.sparkSession.read.parquet(out_path)
+    return processed.sparkSession.read.parquet(out_path), report.counts()
+
+
+def builds_table(spark: SparkSession) -> str:
+    """The list of processed tables built so far: ``source, path, input, kept, dropped, built_at``."""
+    return os.path.join(shared_dir(spark), "tripwise", "processed_trips_builds")
+
+
+def _source_version(spark: SparkSession, root: str) -> str:
+    """A digest of the names, sizes and times of the files that processed trips are made from."""
+    files = [t.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+             for t in (raw_trips(spark, root), landmarks(spark, root))]
+    digest = F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))
+    return f"{files[0].union(files[1]).agg(digest).first()[0]}-{len(PROCESSED_COLUMNS)}"
 
 
 def build_processed_trips(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """The processed trips table that training reads, written below the shared folder."""
+    """Build the processed trips table anew, for all later jobs on the same source files.
+
+    Without ``out_path`` it gets a new folder below the shared one, so jobs that
+    still read the table before it are not disturbed. The list of builds (see
+    ``builds_table``) names the newest and the rows each one kept and dropped.
+    """
     out_path = out_path or fresh_subdir(spark, "processed_trips")
-    return process_trips(raw_trips(spark, root), landmarks(spark, root), out_path)
+    source = _source_version(spark, root)
+    processed, counts = process_trips(raw_trips(spark, root), landmarks(spark, root), out_path)
+    build = spark.range(1).select(
+        F.lit(source).alias("source"), F.lit(out_path).alias("path"), *[F.lit(n).cast("long").alias(k) for k, n in counts.items()],
+        F.current_timestamp().alias("built_at"))
+    build.write.mode("append").parquet(builds_table(spark))
+    return processed
+
+
+def current_processed_path(spark: SparkSession, root: str) -> str:
+    """The newest processed trips folder of the present source files; built if there is none."""
+    if path_exists(spark, builds_table(spark)):
+        builds = spark.read.parquet(builds_table(spark)).where(F.col("source") == _source_version(spark, root))
+        newest = builds.agg(F.max_by("path", "built_at")).first()[0]
+        if newest and path_exists(spark, os.path.join(newest, "_SUCCESS")):
+            return newest
+    path = fresh_subdir(spark, "processed_trips")
+    build_processed_trips(spark, root, path)
+    return path
+
+
+def current_processed_trips(spark: SparkSession, root: str) -> DataFrame:
+    return read_processed(spark, current_processed_path(spark, root))
 
 
 def processed_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -155,17 +191,12 @@ def processed_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parquet_roundtrip(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Write the processed trips twice to one folder and read back what the second write left."""
+    """Write the processed trips to a folder, replacing what it holds, and read them back."""
     out_path = out_path or fresh_subdir(spark, "processed_roundtrip")
-    processed = processed_trips(spark, root)
-    write_replacing(processed, out_path)
-    write_replacing(processed, out_path)
+    write_replacing(processed_trips(spark, root), out_path)
     return spark.read.parquet(out_path)
 
 
 def processed_feature_scan(spark: SparkSession, root: str) -> DataFrame:
     """The model inputs and target read from the written processed table."""
-    from tripwise.sources.parquet import feature_scan
-    out_path = fresh_subdir(spark, "processed_trips")
-    build_processed_trips(spark, root, out_path)
-    return feature_scan(spark, out_path)
+    return feature_scan(spark, current_processed_path(spark, root))
