@@ -83,3 +83,13 @@ def test_promotion_compares_on_one_holdout(spark):
     assert out["candidate"]["promote_candidate"] and out["candidate"]["rmsle"] < out["current"]["rmsle"]
     back = {r["model"]: r for r in promotion_decision(strong, weak, df).collect()}
     assert not back["candidate"]["promote_candidate"]
+
+
+def test_any_number_of_categories(spark):
+    df = spark.range(1001).selectExpr("CAST(id AS DOUBLE) AS x", "CONCAT('c', LPAD(id, 4, '0')) AS kind")
+    stats = prep.fit_prep_stats(df, ["x"], ["kind"])
+    assert stats.levels["kind"] == [f"c{k:04}" for k in range(1001)]
+    new = spark.createDataFrame([(1.0, "c0000"), (2.0, "c1000"), (3.0, "new")], "x double, kind string")
+    vectors = [r["features"] for r in prep.encode(new, stats).orderBy("x").collect()]
+    assert [v.size for v in vectors] == [1002] * 3
+    assert [v.toArray().nonzero()[0].tolist() for v in vectors] == [[0, 1], [0, 1001], [0]]

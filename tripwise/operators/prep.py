@@ -1,26 +1,26 @@
-"""Preprocessing statistics learned from training rows, emitted as SQL pipeline stages.
+"""Preprocessing statistics learned from training rows, emitted as pipeline stages.
 
 Statistics (median fills, modes, centre and scale, categories) are computed
-with distributed aggregates; only these few numbers reach the driver. They
-become ``SQLTransformer`` statements, so a saved ``PipelineModel`` holds only
-built-in stages and runs unchanged on batches and streams.
+with distributed aggregates; only they reach the driver. They become built-in
+pipeline stages, so a saved ``PipelineModel`` runs unchanged on batches and
+streams. Categories are indexed and one-hot encoded as sparse vectors, however
+many there are.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwise.operators.ordering import with_positions
 from tripwise.operators.quantiles import approx_quantiles, exact_quantiles
 from tripwise.sources.parquet import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 
-# Categories are collected to the driver to become stage literals; more is an error.
-MAX_CATEGORIES = 1000
-
 
 def _numeric_long(train: DataFrame, numeric: list[str]) -> DataFrame:
     cast = train.select(*[F.col(c).cast("double").alias(c) for c in numeric])
@@ -82,8 +82,8 @@ def categories(imputed: DataFrame, train: DataFrame, categorical: list[str] = CA
     parts = []
     for c in categorical:
         distinct = imputed.select(F.col(c).alias("category"), _sort_key(train, c).alias("_k")).distinct()
-        w = F.row_number().over(Window.orderBy("_k")) - 1
-        parts.append(distinct.select(F.lit(c).alias("feature"), w.cast("int").alias("position"), "category"))
+        parts.append(with_positions(distinct, ["_k"]).select(
+            F.lit(c).alias("feature"), (F.col("position") - 1).alias("position"), "category"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -123,36 +123,40 @@ class PrepStats:
                f"{_double_literal(self.medians[c])}) AS `imp__{c}`" for c in self.numeric]
         imp += [f"coalesce(CAST(`{c}` AS STRING), {_text_literal(self.modes[c])}) AS `cat__{c}`" for c in self.categorical]
         stages = [SQLTransformer(statement=f"SELECT *, {', '.join(imp)} FROM __THIS__")]
-        first = 1 if full_rank else 0
-        onehot = [f"CASE WHEN `cat__{c}` = {_text_literal(v)} THEN 1.0D ELSE 0.0D END AS `oh__{c}__{j}`"
-                  for c in self.categorical for j, v in enumerate(self.levels[c]) if j >= first]
         numeric = [c for c in self.numeric if not (full_rank and self.scales.get(c) == 1.0 and self.stds.get(c) == 0)]
         inputs = [f"imp__{c}" for c in numeric]
         if scale_numeric:
-            onehot += [f"(`imp__{c}` - {_double_literal(self.means[c])}) / {_double_literal(self.scales[c])} AS `std__{c}`"
-                       for c in numeric]
+            scaled = [f"(`imp__{c}` - {_double_literal(self.means[c])}) / {_double_literal(self.scales[c])} AS `std__{c}`"
+                      for c in numeric]
+            stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__"))
             inputs = [f"std__{c}" for c in numeric]
-        if onehot:
-            stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(onehot)} FROM __THIS__"))
-        inputs += [f"oh__{c}__{j}" for c in self.categorical for j in range(first, len(self.levels[c]))]
+        for c in self.categorical:
+            # A value without an index of its own, such as one never seen, gets a block of zeros.
+            indexed = self.levels[c][1:] if full_rank else self.levels[c]
+            if indexed:
+                stages.append(StringIndexerModel.from_labels(indexed, f"cat__{c}", f"ix__{c}", "keep"))
+                stages.append(OneHotEncoder(inputCol=f"ix__{c}", outputCol=f"oh__{c}", dropLast=True))
+                inputs.append(f"oh__{c}")
         stages.append(VectorAssembler(inputCols=inputs, outputCol=features_col, handleInvalid="keep"))
         return stages
 
-    def unseen_adjustment(self, coefficients: dict[str, float]) -> str:
+    def unseen_adjustment(self, coefficients: list[float]) -> str:
         """SQL term re-centring each one-hot block of a full-rank linear fit.
 
         The minimum-norm solution of the full encoding has block effects that
         sum to zero, so a value never seen in training gets the block's mean
-        effect; a seen value keeps its fitted prediction.
+        effect; a seen value keeps its fitted prediction. The blocks are the
+        last of the ``coefficients``.
         """
-        terms = []
+        terms, at = ["0.0D"], len(coefficients) - sum(max(len(v) - 1, 0) for v in self.levels.values())
         for c in self.categorical:
-            levels = self.levels[c]
-            effects = [0.0] + [coefficients.get(f"oh__{c}__{j}", 0.0) for j in range(1, len(levels))]
-            mean = sum(effects) / len(effects)
-            seen = ", ".join(_text_literal(v) for v in levels)
-            terms.append(f"(CASE WHEN `cat__{c}` IN ({seen}) THEN 0.0D ELSE {_double_literal(mean)} END)")
-        return " + ".join(terms) if terms else "0.0D"
+            size = len(self.levels[c]) - 1
+            if size > 0:
+                mean = sum(coefficients[at:at + size]) / (size + 1)
+                terms.append(f"(CASE WHEN `ix__{c}` < {size} OR `cat__{c}` = {_text_literal(self.levels[c][0])} "
+                             f"THEN 0.0D ELSE {_double_literal(mean)} END)")
+                at += size
+        return " + ".join(terms)
 
     @property
     def width(self) -> int:
@@ -166,9 +170,7 @@ def fit_prep_stats(train: DataFrame, numeric: list[str] = NUMERIC_INPUTS,
     modes = {r["feature"]: r["fill_value"] for r in mode_fills(train, categorical).collect()}
     imputed = impute(train.select(*numeric, *categorical), medians, modes)
     scale_rows = scaling(imputed, numeric).collect()
-    cats = categories(imputed, train, categorical).limit(MAX_CATEGORIES + 1).collect()
-    if len(cats) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories in the categorical inputs")
+    cats = categories(imputed, train, categorical).collect()
     levels = {c: [r["category"] for r in sorted((r for r in cats if r["feature"] == c), key=lambda r: r["position"])]
               for c in categorical}
     return PrepStats(numeric, categorical, medians, modes, levels,
@@ -178,7 +180,4 @@ def fit_prep_stats(train: DataFrame, numeric: list[str] = NUMERIC_INPUTS,
 
 def encode(df: DataFrame, stats: PrepStats, scale_numeric: bool = False) -> DataFrame:
     """Apply the fitted stages; adds the assembled ``features`` vector."""
-    out = df
-    for stage in stats.stages(scale_numeric):
-        out = stage.transform(out)
-    return out
+    return Pipeline(stages=stats.stages(scale_numeric)).fit(df).transform(df)
