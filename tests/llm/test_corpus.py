@@ -89,6 +89,21 @@ def test_extraction_of_unseen_markup(spark):
     assert got == {1: f"Tea & milk\n\n{line}\n\nOk.", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>Tea</title><style>p {}</style><body><p>One.</p><p>Two.</p>",
+    "<title>Tea</title><p>One.<svg viewBox='0 0 1 1'/><p>Two.",
+    "<head><title>Tea</title></head><p>One.</p><svg/><p>Two.</p><svg><text>no</text></svg>",
+    "<p>One.</p><button><p>Two.</p><button>no</button><script src='a.js'/>",
+    "<p data-main=yes>One.</p><svg><svg>no</svg>no</svg><p data-main='5'>Two.<script src=/a/>no</script><textarea>no <p>no",
+])
+def test_hidden_elements_without_end_tags_keep_the_page(page):
+    assert [t for t in extraction.page_tree(page).text if t] == ["One.", "Two."]
+
+
+def test_training_ignores_labels_that_sites_set():
+    assert extraction.fit_content_model(extraction.dressed_pages(["<p data-main=yes>One.</p><div data-main='5'>Two.</div>"]), rounds=1).names
+
+
 def test_blocks_reach_aliases_but_not_allowed_addresses(spark):
     pages = frame(spark, [(1, "http://A.net/es/x", '<link rel="canonical" href="http://b.org/k">'), (2, "http://b.org/k?z=1", ""),
                           (3, "http://www.example.com/en/q", '<meta http-equiv=refresh content="0; url=http://b.org/k">'),

@@ -19,12 +19,17 @@ MAX_TRAINING_PAGES = 1000
 #: Elements that start a new block of text.
 BLOCKS = frozenset("""address article aside blockquote caption center dd details div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-#: Elements whose content is never text of the page.
-_HIDDEN = "script|style|head|template|noscript|svg|iframe|select|button|textarea|object"
+#: Elements whose content is never text of the page. What a ``head`` may hold has no text but the title.
+_HIDDEN = frozenset("title template noscript svg iframe select button object".split())
 #: An element of the first kind ends an open one of the second kind beside it.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: The rest of a tag that ends in ``/>``, unless the slash belongs to a value without quotes.
+_EMPTY = r"""(?:[^>"'=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]*+)|"[^"]*+"|'[^']*+')*+/>"""
+_CLOSED = re.compile(_EMPTY)
+#: Within script, style and textarea, and within a title that ends, tags are plain characters.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + _HIDDEN + r")\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea)(?=[\s/>])(?!" + _EMPTY + r").*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<title(?=[\s>])(?:(?!<(?:title|body)\b).)*?</title\s*>|<[!?][^>]*>"
     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|data-(?P<truth>main))\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -39,8 +44,31 @@ class Tree(NamedTuple):
     truth: list[int]
 
 
-def page_tree(page: str) -> Tree:
-    """Parse a page as it comes: unclosed and misplaced tags included."""
+def _hidden_parts(page: str, tokens: list[re.Match]) -> dict[int, int]:
+    """First and last token of each hidden element.
+
+    An end tag belongs to the last open element of its name. An element without
+    one hides nothing, so no page is lost to it.
+    """
+    parts, waiting = {}, {name: [] for name in _HIDDEN}
+    for k, token in enumerate(tokens):
+        started = waiting.get((token["tag"] or "").lower())
+        if started is None:
+            continue
+        if not token["close"]:
+            if not _CLOSED.match(page, token.start("rest")):
+                started.append(k)
+        elif started:
+            parts[started.pop()] = k
+    return parts
+
+
+def page_tree(page: str, labelled: bool = False) -> Tree:
+    """Parse a page as it comes: unclosed and misplaced tags included.
+
+    Only ``labelled`` pages, those made for training, have their ``data-main``
+    attributes read; elsewhere these are the site's own.
+    """
     tree = Tree([-1], [["tag body"]], [None], [0])
     open_tags, open_nodes = ["body"], [0]
     words: list[str] = []
@@ -59,18 +87,24 @@ def page_tree(page: str) -> Tree:
         words.clear()
         linked = 0
 
-    at = 0
-    for token in _TOKEN.finditer(page):
+    at, hidden_to = 0, -1
+    tokens = list(_TOKEN.finditer(page))
+    hidden = _hidden_parts(page, tokens)
+    for k, token in enumerate(tokens):
+        if k <= hidden_to:
+            at = token.end()
+            continue
         if token.start() > at:
             words.append(page[at:token.start()])
             linked += in_link * len(words[-1])
         at = token.end()
+        hidden_to = hidden.get(k, -1)
         tag = (token["tag"] or "").lower()
         if tag == "a":
             in_link = not token["close"]
         elif tag == "br":
             words.append(" ")
-        elif tag == "body" and 'data-main="1"' in token["rest"]:
+        elif labelled and tag == "body" and 'data-main="1"' in token["rest"]:
             tree.truth[0] = 1
         if tag not in BLOCKS:
             continue
@@ -88,7 +122,7 @@ def page_tree(page: str) -> Tree:
         for found in _NAMES.finditer(token["rest"]):
             value = found[2] or found[3] or found[4] or ""
             if found["truth"]:
-                truth = int(value)
+                truth = int(value) if labelled else truth
             else:
                 names += [f"named {w.lower()}" for w in _WORD.findall(value)]
         tree.parent.append(open_nodes[-1])
@@ -179,6 +213,7 @@ def dressed_pages(articles: list[str], seed: int = 7) -> list[str]:
     hold the same kind of text, the model has to learn from the markup.
     """
     draw = random.Random(seed)
+    articles = [re.sub(r"(?i)\bdata-main(?=\s*=)", "data-own", a) for a in articles]
     lines = [t for a in articles for t in re.findall(r"<p>([^<]+)", a)] or ["text"]
 
     def part(kind: str) -> str:
@@ -228,7 +263,7 @@ def fit_content_model(labelled: list[str], rounds: int = 150) -> ContentModel:
     blocks, and labelled pairs of parent and child, with what the messages
     expect under the potentials so far.
     """
-    trees = [page_tree(p) for p in labelled]
+    trees = [page_tree(p, labelled=True) for p in labelled]
     names = {f: k for k, f in enumerate(sorted({f for t in trees for fs in t.features for f in fs}))}
     forest = Forest(trees, names)
     truth = np.array([y for t in trees for y in t.truth])
