@@ -175,6 +175,27 @@ def test_edited_benchmark_items_are_found(spark, odd_docs):
     assert contamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_copied_and_edited_benchmark_items_equal_brute_force(spark):
+    """Made-up items of all lengths, edited; one edited copy stands in 50 documents."""
+    draw = random.Random(8)
+    items = [[draw.choice(WORDS) + str(draw.randint(0, 9)) for _ in range(n)] for n in [*range(1, 16), 25, 40]]
+    texts = [prose(k, 20).split() + [w if j % 5 != 4 else "other" for j, w in enumerate(items[-1])] + prose(k + 99, 20).split() for k in range(50)]
+    for item in items * 12:
+        text = []
+        for word in item:
+            edit = draw.random()
+            text += [word] if edit > 0.25 else ["new"] if edit > 0.15 else ["new", word] if edit > 0.05 else []
+        texts.append(["start", *text, "end"])
+    codes = {w: k for k, w in enumerate(sorted({w for t in texts + items for w in t}))}
+    coded = lambda words: np.array([codes[w] for w in words])
+    scores = {(d, i): contamination.alignment_score(coded(item), coded(text)) / len(item)
+              for d, text in enumerate(texts) for i, item in enumerate(items)}
+    found = contamination.contaminated(frame(spark, [(k, " ".join(t)) for k, t in enumerate(texts)]),
+                                       frame(spark, [(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in found} == {pair: s for pair, s in scores.items() if s >= 0.6}
+    assert all((k, len(items) - 1) in {(r.doc_id, r.item_id) for r in found} for k in range(50))
+
+
 def test_exact_personal_data_equals_plain_patterns():
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]

@@ -1,4 +1,4 @@
-"""Find benchmark items inside training documents: rare seeds, then local alignment."""
+"""Find benchmark items inside training documents: shared word sequences, then local alignment."""
 
 from __future__ import annotations
 
@@ -15,8 +15,6 @@ from tripwise.llm.texts import prefix_sums, sequence_hashes, slices, span_hashes
 
 SEED_WORDS = 3
 BLOCK_BYTES = 8 << 20
-#: A sequence found in so many times more documents than the item's median one is a common phrase, not a seed.
-COMMON = 4
 
 #: Lower-cases A-Z and turns ASCII punctuation into spaces, so a changed comma does not hide a copy.
 _PLAIN = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower()], np.uint8)
@@ -50,8 +48,19 @@ def _hashed(ids: list[int], texts: list[str]) -> tuple[np.ndarray, list[np.ndarr
     return np.array(ids, np.int64), words
 
 
-def _grams(words: np.ndarray) -> np.ndarray:
-    return sequence_hashes(words, min(SEED_WORDS, len(words))) if len(words) else words
+def seed_words(words: int, least: float) -> int:
+    """The longest sequence, up to ``SEED_WORDS``, of which every copy that scores ``least`` keeps one.
+
+    An alignment of m equal words and e edits has at most e + 1 runs of equal
+    words. So it keeps at least m - (n - 1)(e + 1) of the item's n-word
+    sequences, while m - e must reach ``least`` times the item's words.
+    """
+    return next((n for n in range(SEED_WORDS, 1, -1) if _best_score(words, 0, n) < least * words - 1e-9), 1)
+
+
+def _best_score(equal, kept, n):
+    """No alignment scores more, given the item's words and n-word sequences that the text has at all."""
+    return np.minimum(equal, equal - (equal - kept) / (n - 1) + 1) if n > 1 else np.minimum(equal, kept)
 
 
 def alignment_score(item: np.ndarray, text: np.ndarray) -> int:
@@ -69,58 +78,54 @@ def alignment_score(item: np.ndarray, text: np.ndarray) -> int:
     return best
 
 
-def _hits(column: pa.Array, grams: np.ndarray):
-    """Per run of rows: its first row, word hashes, row bounds, and each seed hit's row and gram."""
+def _hits(column: pa.Array, grams: np.ndarray, lengths: list[int]):
+    """Per run of rows: its first row, word hashes, row bounds, and the distinct grams of each row that has any."""
     for first, raw, offsets in slices(column):
         words, rows = _words(raw, offsets)
-        lengths = np.diff(rows)
         found = []
-        for n in range(1, SEED_WORDS + 1):  # items of fewer words have one shorter seed
+        for n in lengths:
             runs = sequence_hashes(words, n)
             place = np.minimum(np.searchsorted(grams, runs), len(grams) - 1)
             at = np.flatnonzero(grams[place] == runs)
             row = np.searchsorted(rows, at, "right") - 1
             inside = at + n <= rows[row + 1]
-            found.append(np.stack((row[inside], place[at[inside]]), 1))
-        yield first, words, rows, np.unique(np.concatenate(found), axis=0) if lengths.size else np.zeros((0, 2), np.int64)
+            found.append(row[inside] * len(grams) + place[at[inside]])
+        row, gram = np.divmod(np.unique(np.concatenate(found)), len(grams))
+        ends = np.flatnonzero(np.diff(row)) + 1
+        yield first, words, rows, [(int(row[a]), gram[a:b]) for a, b in zip([0, *ends], [*ends, len(row)]) if b > a]
 
 
 def _in_block(docs: DataFrame, ids: np.ndarray, items: list[np.ndarray], least: float) -> DataFrame:
-    spark = docs.sparkSession
-    grams, spread = np.unique(np.concatenate([_grams(w) for w in items]), return_inverse=True)
-    owner = np.repeat(np.arange(len(items)), [len(_grams(w)) for w in items])
-    known = spark.sparkContext.broadcast(grams)
-
-    def count(batches):
-        total = np.zeros(len(known.value), np.int64)
-        for batch in batches:
-            for *_, hits in _hits(batch.column(1), known.value):
-                total += np.bincount(hits[:, 1], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["gram", "docs"])
-
-    spread_over = np.zeros(len(grams), np.int64)
-    for gram, n in docs.mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs")).collect():
-        spread_over[gram] = n  # one number per benchmark seed, whatever the size of the corpus
-
-    seeds: dict[int, list[int]] = {}
-    for k in range(len(items)):
-        own = np.unique(spread[owner == k])
-        for gram in own[spread_over[own] <= COMMON * np.median(spread_over[own]) + 10]:
-            seeds.setdefault(int(gram), []).append(k)
-    model = spark.sparkContext.broadcast((ids, items, seeds))
+    sizes = np.array([len(w) for w in items])
+    seeds = np.array([seed_words(n, least) for n in sizes])
+    parts = [sequence_hashes(w, int(n)) for w, n in zip(items, seeds)]
+    grams, which = np.unique(np.concatenate(parts), return_inverse=True)
+    order = np.argsort(which, kind="stable")
+    owner = np.repeat(np.arange(len(items)), [len(p) for p in parts])[order]
+    bounds = np.searchsorted(which[order], np.arange(len(grams) + 1))
+    # The fewest sequences that a text must share with the item, even if it has all the item's words.
+    fewest = np.where(seeds > 1, sizes - (seeds - 1) * (sizes + 1 - least * sizes), least * sizes) - 1e-9
+    model = docs.sparkSession.sparkContext.broadcast((ids, items, seeds, grams, owner, bounds, fewest))
 
     def align(batches):
-        ids, items, seeds = model.value
+        ids, items, seeds, grams, owner, bounds, fewest = model.value
+        lengths = np.unique(seeds).tolist()
         for batch in batches:
             docs_found, items_found, scores = [], [], []
-            for first, words, rows, hits in _hits(batch.column(1), known.value):
-                for row, k in sorted({(int(r), k) for r, g in hits for k in seeds.get(int(g), ())}):
-                    score = alignment_score(items[k], words[rows[row]:rows[row + 1]]) / len(items[k])
-                    if score >= least:
-                        docs_found.append(first + row)
-                        items_found.append(ids[k])
-                        scores.append(score)
+            for first, words, rows, hits in _hits(batch.column(1), grams, lengths):
+                for row, shared in hits:
+                    kept = np.bincount(np.concatenate([owner[bounds[g]:bounds[g + 1]] for g in shared]), minlength=len(items))
+                    near = np.flatnonzero((kept >= fewest) & (kept > 0))
+                    text = words[rows[row]:rows[row + 1]]
+                    for k in near.tolist():
+                        item = items[k]
+                        if _best_score(np.isin(item, text).sum(), kept[k], seeds[k]) < least * len(item) - 1e-9:
+                            continue
+                        score = alignment_score(item, text) / len(item)
+                        if score >= least:
+                            docs_found.append(first + row)
+                            items_found.append(ids[k])
+                            scores.append(score)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(docs_found, pa.int64())), pa.array(items_found, pa.int64()),
                 pa.array(scores, pa.float64())], ["doc_id", "item_id", "score"])
@@ -136,10 +141,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> D
     length in words: 1 for a full copy; 0.6, the least reported, for a copy in
     which one word in five was replaced.
 
-    Seeds are an item's 3-word sequences, but for those much more frequent in
-    the corpus than its median one. So common phrases propose no pairs to align,
-    while an item that leaked everywhere is still found. Benchmarks of any size are read
-    in blocks of 8 MB, each against all documents.
+    A document and an item are aligned if they share enough words and 3-word
+    sequences (shorter ones for short items) for the least score. Fewer rule it
+    out, so no copy is missed, however often it or its phrases occur. Benchmarks
+    of any size are read in blocks of 8 MB, each against all documents.
 
     Null, empty or wordless texts on either side match nothing. Repeated
     documents and items are each reported. Other columns are ignored.
