@@ -223,6 +223,16 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert np.mean([r.language == r.lang for r in rows]) > 0.97 and all(r.accepted for r in rows)
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up words stand for a language with few and short texts."""
+    few = [(k, " ".join(random.Random(k).choices("zyx qwu vubo wuqy xoz".split(), k=12)), "Xx-a", None) for k in range(12)]
+    docs = frame(spark, few + [(k, prose(k, 3000), "en", None) for k in range(100, 200)], "doc_id long, text string, lang string, source string")
+    model = language.fit_text_model(docs)
+    assert model.languages == ["en", "xx"]
+    got = language.identified(language.document_evidence(docs), model, ["doc_id"]).collect()
+    assert all((r.language == "xx") == (r.doc_id < 100) for r in got)
+
+
 def test_stages_survive_odd_and_empty_tables(spark, odd_docs, data_dir):
     for docs in (odd_docs, odd_docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES[:-1]:

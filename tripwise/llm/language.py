@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm.storage import hashed_sample, saved, table
+from tripwise.llm.storage import saved, table
 from tripwise.llm.texts import slices
 
 BUCKETS = 1 << 13
-MAX_TRAINING_DOCUMENTS = 20_000
+MAX_TRAINING_DOCUMENTS = 5000
+#: A label on fewer documents names no language of its own, unless these are 1 in 1,000 of a small table.
+ENOUGH_DOCUMENTS = 10
 #: A text counts as so many independent letter triples at most, as neighbours repeat each other.
 EVIDENCE = 60.0
 #: Rows' worth of trust in the wider group when a host, domain, suffix or label is rare.
@@ -49,11 +51,12 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> TextModel:
-    """Learn the languages named in ``lang`` from about ``max_documents`` documents.
+    """Learn the languages named in ``lang`` from about ``max_documents`` documents of each.
 
-    Only one table of counts per language and task reaches the driver.
-    Languages with less than 1 in 1,000 of the letter triples are left out. If
-    no document names a language, the only one is ``und`` (undetermined).
+    Every language with ``ENOUGH_DOCUMENTS`` is learned, however small its part
+    of the table. Only one table of counts per language and task reaches the
+    driver. If no document names a language, the only one is ``und``
+    (undetermined).
     """
     def count(batches):
         total: dict[str, np.ndarray] = {}
@@ -66,12 +69,17 @@ def fit_text_model(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS)
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.list_(pa.int64()))],
                                          ["lang", "counts"])
 
-    sample = hashed_sample(docs.where("lang is not null and text is not null"), "doc_id", max_documents)
+    labelled = docs.where("text is not null").select("doc_id", _code(F.col("lang")), "text").where("lang != ''")
+    found = saved(labelled.groupBy("lang").count())
+    enough = min(ENOUGH_DOCUMENTS, (found.agg(F.sum("count")).first()[0] or 0) / 1000)
+    shares = [F.lit(x) for lang, n in found.where(F.col("count") >= enough).collect() for x in (lang, int(min(1, max_documents / n) * (1 << 30)))]
+    if not shares:
+        return TextModel({})
+    picked = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) < F.create_map(*shares)[F.col("lang")]
     counts: dict[str, np.ndarray] = {}
-    for lang, part in sample.select(_code(F.col("lang")), "text").mapInArrow(count, "lang string, counts array<long>").toLocalIterator():
+    for lang, part in labelled.where(picked).select("lang", "text").mapInArrow(count, "lang string, counts array<long>").toLocalIterator():
         counts[lang] = counts.get(lang, 0) + np.array(part)
-    least = sum(c.sum() for c in counts.values()) / 1000
-    return TextModel({k: c for k, c in counts.items() if c.sum() > least})
+    return TextModel({k: c for k, c in counts.items() if c.sum()})
 
 
 def _code(language: Column) -> Column:
