@@ -3,7 +3,7 @@
 ``STAGES`` names the steps in order. Each is a function of the session, the
 documents so far and the folder with the other tables. Every step but the last
 returns the columns it was given, and what it removes is gone for the steps
-after it. Rows that repeat an id share its fate.
+after it. Each row is judged by itself, also where ids are repeated or missing.
 """
 
 from __future__ import annotations
@@ -16,23 +16,45 @@ from tripwise.llm.contamination import contaminated
 from tripwise.llm.language import document_evidence, fit_text_model, identified
 from tripwise.llm.minhash import near_duplicates
 from tripwise.llm.personal import fit_detector, redacted
-from tripwise.llm.storage import new_folder, table, without_rows
+from tripwise.llm.storage import new_folder, saved, table, without_rows
+
+
+ROW = "row_in_stage"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number per row, written once so that all later reads see the same ones."""
+    path = new_folder(spark, "corpus-rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` but for those numbered in ``gone``, without their numbers."""
+    return without_rows(rows, gone, ROW).drop(ROW)
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in which no language is recognised, such as texts without letters."""
-    judged = identified(document_evidence(docs), fit_text_model(docs), ["doc_id"])
-    return without_rows(docs, judged.where("not accepted"), "doc_id")
+    rows = numbered(spark, docs)
+    judged = identified(document_evidence(rows.withColumn("doc_id", F.col(ROW))), fit_text_model(rows), ["doc_id"])
+    return without(rows, judged.where("not accepted").select(F.col("doc_id").alias(ROW)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies."""
-    return without_rows(docs, near_duplicates(docs).where("not kept"), "doc_id")
+    rows = numbered(spark, docs)
+    groups = saved(near_duplicates(rows, id_col=ROW).select(ROW, "component_id"))
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW))[ROW].alias(ROW))
+    return without(rows, groups.select(ROW).join(first.select(ROW), ROW, "left_anti"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item, whole or edited."""
-    return without_rows(docs, contaminated(docs, table(spark, root, "benchmark")), "doc_id")
+    rows = numbered(spark, docs)
+    found = contaminated(rows.withColumn("doc_id", F.col(ROW)), table(spark, root, "benchmark"))
+    return without(rows, found.select(F.col("doc_id").alias(ROW)))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import tempfile
 
 import numpy as np
 import pytest
@@ -233,6 +234,18 @@ def test_rare_languages_are_learned(spark):
     assert all((r.language == "xx") == (r.doc_id < 100) for r in got)
 
 
+def test_stages_judge_each_row_by_itself(spark):
+    """Made-up rows: repeated with their id, two texts under one id, and without an id."""
+    item = prose(70, 40)
+    rows = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(2, 60)), (2, ""), (2, item), (None, ""), (None, item), (None, prose(3, 60)), (0, prose(3, 60))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    frame(spark, [(1, item)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, root)
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == [(0, prose(3, 60)), (1, prose(1, 60)), (2, prose(2, 60))]
+
+
 def test_stages_survive_odd_and_empty_tables(spark, odd_docs, data_dir):
     for docs in (odd_docs, odd_docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES[:-1]:
