@@ -80,6 +80,15 @@ def test_vectors_equal_brute_force(spark):
         k: (int(near[k].sum()) if k < len(rows) else 0, want[k]) for k in range(len(rows) + len(odd))}
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    draw = np.random.default_rng(5)
+    rows = [v.tolist() for n in (16, 16, 8, 1) for v in draw.normal(size=(4, n)) for v in (v, v * 2 + 0.01)]
+    alike = lambda a, b: len(a) == len(b) and np.dot(a, b) >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b)
+    want = [sum(alike(a, b) for b in rows) - 1 for a in rows]
+    got = vectors.near_vectors(frame(spark, list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()
+    assert [r.n_links for r in sorted(got)] == want and min(want[16:24]) > 0
+
+
 def test_extraction_of_unseen_markup(spark):
     line = "Then the city was quiet and nobody came back to the square."
     model = extraction.fit_content_model(extraction.dressed_pages([f"<h1>{prose(k, 4)}</h1>" + "".join(

@@ -13,6 +13,8 @@ from tripwise.llm.storage import hashed_sample, saved, table
 MAX_TRAINING_VECTORS = 20_000
 CELL_ROWS = 1000
 MAX_CENTRES = 1000
+#: Cells of vectors of one length are numbered from this times the length.
+CELLS = MAX_CENTRES ** 2
 
 
 class MultiIndex:
@@ -121,16 +123,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.99999
     ``component_id`` (the smallest id reachable) and ``kept`` (whether that is
     the vector itself).
 
-    Equal vectors are compared once and counted as often as they occur. The
-    codebooks are fitted on about 20,000 vectors, and the grid has about one
-    cell per 1,000 vectors. A vector searches the nearest cells until those left
+    Equal vectors are compared once and counted as often as they occur. Vectors
+    of each length have a grid of their own. Its codebooks are fitted on about
+    20,000 vectors, and it has about one cell per 1,000 vectors. A vector searches the nearest cells until those left
     would hold less than 1 - ``recall`` of its links, if these differ from it in
     a random direction. Every candidate is verified by its cosine in double
     precision. Full cells are compared in parts.
 
     Null vectors, zero vectors, and those with null or non-finite components
-    link with nothing. Vectors of another length than the most common one are
-    compared among themselves only by equality. Other columns are ignored.
+    link with nothing, nor do vectors of different lengths. Other columns are
+    ignored.
     """
     source = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("embedding"))
     sound = F.coalesce(F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -139,28 +141,31 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.99999
     keyed = saved(source.withColumn("key", F.when(F.col("embedding").isNotNull(), F.sha2(F.to_json(F.struct("embedding")), 256))))
     classes = saved(keyed.where("key is not null").groupBy("key").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
-    sizes = classes.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    if sizes is None:
-        return source.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
-                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    size, rows = sizes
-    usual = classes.where(F.size("embedding") == size)
-    sample = hashed_sample(usual, "id", MAX_TRAINING_VECTORS).select("id", "embedding").toPandas().sort_values("id")
-    if sample.empty:
-        sample = usual.limit(1).toPandas()
-    index = MultiIndex(_unit(sample["embedding"]), int(np.clip(np.sqrt(rows / CELL_ROWS), 1, MAX_CENTRES)))
-    shared = vectors.sparkSession.sparkContext.broadcast(index)
-    # A random step of this length moves so far along one axis, but for a share of 1 - recall.
-    reach = float(min(1.0, np.sqrt(-2 * np.log(1 - recall) / size)) * np.sqrt(2 - 2 * least)) + 1e-9
+    indexes = {}
+    for size, rows in classes.groupBy(F.size("embedding")).count().collect():
+        centres = int(np.clip(np.sqrt(rows / CELL_ROWS), 1, MAX_CENTRES))
+        if centres > 1:  # fewer vectors share one cell
+            same = classes.where(F.size("embedding") == size)
+            sample = hashed_sample(same, "id", MAX_TRAINING_VECTORS).select("id", "embedding").toPandas().sort_values("id")
+            if sample.empty:
+                sample = same.limit(1).toPandas()
+            # A random step of this length moves so far along one axis, but for a share of 1 - recall.
+            reach = float(min(1.0, np.sqrt(-2 * np.log(1 - recall) / size)) * np.sqrt(2 - 2 * least)) + 1e-9
+            indexes[size] = MultiIndex(_unit(sample["embedding"]), centres), reach
+    shared = vectors.sparkSession.sparkContext.broadcast(indexes)
 
     def place(batches):
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 part = batch.iloc[first:first + 1000]
-                own, cells = shared.value.visit(_unit(part["embedding"]), reach)
-                yield part.assign(own=own, cells=cells)
-
-    placed = saved(usual.select("id", "copies", "embedding").mapInPandas(
+                for size, same in part.groupby(part["embedding"].map(len)):
+                    own, cells = np.zeros(len(same), np.int64), [np.zeros(1, np.int64)] * len(same)
+                    if size in shared.value:
+                        index, reach = shared.value[size]
+                        own, cells = index.visit(_unit(same["embedding"]), reach)
+                    yield same.assign(own=own + size * CELLS, cells=[c + size * CELLS for c in cells])
+
+    placed = saved(classes.select("id", "copies", "embedding").mapInPandas(
         place, "id long, copies long, embedding array<double>, own long, cells array<long>"))
     stored = placed.select(F.col("own").alias("cell"), "id", "copies", "embedding", "own")
     asking = placed.select(F.explode("cells").alias("cell"), "id", "copies", "embedding", "own")
