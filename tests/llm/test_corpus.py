@@ -125,6 +125,22 @@ def test_blocks_reach_aliases_but_not_allowed_addresses(spark):
         6: ("c.org", "/", None, "allow")}
 
 
+def test_aliases_are_those_that_the_markup_states():
+    page = """<link rel=stylesheet href="/refresh.css"><meta name="canonical" content="0; url=/no"><!-- <link rel=canonical href=/no> -->
+        <meta content="0; URL='next.html?a=1&amp;b=2'" http-equiv="Refresh"><link href="../x" rel="nofollow Canonical"><meta http-equiv=refresh content=5>"""
+    assert addresses.targets_of("http://a.org/b/c/d?e", page) == ["http://a.org/b/c/next.html?a=1&b=2", "http://a.org/b/x"]
+    assert addresses.targets_of("http://a.org/b", '<base href="//c.org/d/"><link rel=canonical href=e>') == ["http://c.org/d/e"]
+
+
+def test_blocks_keep_to_the_query(spark):
+    link = '<link rel=canonical href="{}">'.format
+    pages = frame(spark, [(1, "http://a.net/es/x", link("http://b.org/i?id=1")), (2, "http://b.org/i?id=1", ""), (3, "http://b.org/i?id=2", ""),
+                          (4, "http://b.org/i", ""), (5, "http://a.net/es/y", link("http://b.org/k")), (6, "http://b.org/k?z", link("/m")),
+                          (7, "http://b.org/m", "")], "page_id long, url string, html string")
+    got = addresses.judged_addresses(pages, addresses.stated_aliases(pages), addresses.SITE_RULES).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {1, 2, 5, 6, 7}
+
+
 def test_quality_on_unseen_documents(spark, data_dir):
     scored = quality.scored_documents(spark, f"{data_dir}/sf0.01")
     rows = scored.where("held_out").join(spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), "doc_id").collect()

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import html
+import re
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm.components import connected_components
+from tripwise.llm.extraction import MARKUP
 from tripwise.llm.storage import saved, table
 
 
@@ -28,6 +33,10 @@ SITE_RULES = (
 )
 
 
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_JUMP = re.compile(r"""\s*[\d.]+(?:\s*[;,]\s*|\s+)(?:url\s*=\s*)?(?:"([^"]*)|'([^']*)|(\S.*))""", re.I | re.S)
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://``, up to a slash, a question mark, a hash or the end; A-Z in lower case."""
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -39,6 +48,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def query_of(url: Column) -> Column:
+    """What follows the first question mark, up to a hash or the end."""
+    return F.coalesce(F.regexp_extract(url, r"://[^?#]*\?([^#]*)", 1), F.lit(""))
+
+
 def _matched(rules: tuple[Rule, ...], part) -> Column:
     """``part`` of the longest rule that fits ``host`` and ``path``, or null."""
     out = F.lit(None).cast("string")
@@ -48,21 +62,47 @@ def _matched(rules: tuple[Rule, ...], part) -> Column:
     return out
 
 
+def _joined(base: str, target: str) -> str:
+    try:
+        return urljoin(base, target.strip())
+    except ValueError:  # such as a broken IPv6 host
+        return ""
+
+
+def targets_of(url: str, page: str) -> list[str]:
+    """The full addresses that a page's canonical links and refresh redirects name."""
+    base, found = None, []
+    for token in MARKUP.finditer(page):
+        tag = (token["tag"] or "").lower()
+        if tag not in ("link", "meta", "base") or token["close"]:
+            continue
+        values: dict[str, str] = {}
+        for name, *value in _ATTRIBUTE.findall(token["rest"]):
+            values.setdefault(name.lower(), html.unescape("".join(value)))
+        if tag == "base" and base is None:
+            base = values.get("href")
+        elif tag == "link" and "canonical" in values.get("rel", "").lower().split():
+            found.append(values.get("href", ""))
+        elif tag == "meta" and values.get("http-equiv", "").strip().lower() == "refresh":
+            jump = _JUMP.match(values.get("content", ""))
+            found.append(jump[1] or jump[2] or jump[3] or "" if jump else "")
+    start = _joined(url, base or "") or url
+    return [full for target in found if target.strip() and "://" in (full := _joined(start, target))]
+
+
 def stated_aliases(pages: DataFrame) -> DataFrame:
     """Pairs of addresses (``url``, ``target``) that a page's own markup declares the same.
 
-    These are its canonical link and its refresh redirect. A target without a
-    scheme that starts with a slash lies on the page's own host; other relative
-    targets are left out.
+    These are its canonical link and its refresh redirect. Relative targets are
+    resolved against the page's address, or its ``base`` element if it has one.
     """
-    tags = pages.where("url is not null").select("url", F.explode(F.regexp_extract_all(
-        "html", F.lit(r"(?i)<(?:link|meta)\b[^>]*(?:canonical|refresh)[^>]*>"), F.lit(0))).alias("tag"))
-    link = F.regexp_extract("tag", r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    jump = F.regexp_extract("tag", r"""(?i)\burl\s*=\s*["']?([^"'\s>;]+)""", 1)
-    target = F.when(F.col("tag").rlike("(?i)^<link"), link).otherwise(jump)
-    own = F.concat(F.lit("http://"), host_of(F.col("url")), target)
-    return (tags.select("url", F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.startswith("/"), own)
-                        .when(target.contains("://"), target).alias("target")).where("target is not null"))
+    def find(batches):
+        for batch in batches:
+            pairs = [(url, target) for url, page in zip(*(c.to_pylist() for c in batch.columns)) for target in targets_of(url, page)]
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.string()) for k in (0, 1)], ["url", "target"])
+
+    source = pages.select(F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
+    return source.where(F.col("url").contains("://") & F.col("html").rlike("(?i)canonical|refresh")).mapInArrow(find, "url string, target string")
 
 
 def judged_addresses(pages: DataFrame, aliases: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
@@ -72,26 +112,33 @@ def judged_addresses(pages: DataFrame, aliases: DataFrame, rules: tuple[Rule, ..
     if a chain of ``aliases`` (``url``, ``target``), followed either way, links
     it to one that a rule blocks; otherwise it is allowed. So an explicit allow
     always holds, while a block reaches all other names of the same page.
-    Addresses are compared by host and path.
+    Addresses are compared by host, path and query. Like a rule, a block on an
+    address without a query holds for the same path with any query; one on an
+    address with a query holds for that query alone.
 
     A null address, or one without ``://``, has an empty host and path, no
     alias, and is allowed. Repeated rows are each judged; other columns are
     ignored.
     """
     def parts(df: DataFrame, url: str, *others) -> DataFrame:
-        named = df.select(*others, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-        return named.withColumn("node", F.when(F.col("host") != "", F.xxhash64("host", "path")))
+        named = df.select(*others, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), query_of(F.col(url)).alias("query"))
+        node = lambda query: F.when(F.col("host") != "", F.xxhash64("host", "path", query))
+        return named.withColumn("node", node("query")).withColumn("whole", node(F.lit(""))).drop("query")
 
     judge = lambda df: df.withColumn("rule", _matched(rules, lambda r: r.host + r.path)).withColumn("stated", _matched(rules, lambda r: r.verdict))
     aliases = saved(aliases.select("url", "target").distinct())
-    edges = (parts(parts(aliases, "url", "target").withColumnRenamed("node", "src").drop("host", "path"), "target", "src")
+    edges = (parts(parts(aliases, "url", "target").withColumnRenamed("node", "src"), "target", "src")
              .select("src", F.col("node").alias("dst")))
-    groups = connected_components(edges)
-    ends = judge(parts(aliases, "url").union(parts(aliases, "target"))).where("stated = 'block'").select("node").distinct()
-    blocked = groups.join(ends, "node").select("component").distinct()
-    reached = saved(groups.join(blocked, "component").select("node", F.lit("block").alias("carried")).distinct())
-    return (judge(parts(pages, "url", "page_id")).join(reached, "node", "left")
-            .select("page_id", "host", "path", "rule", F.coalesce("stated", "carried", F.lit("allow")).alias("verdict")))
+    groups = saved(connected_components(edges))
+    ends = saved(judge(parts(aliases, "url").union(parts(aliases, "target"))).select("node", "whole", "stated").distinct().join(groups, "node"))
+    blocked, n = saved(ends.where("stated = 'block'").select("component").distinct()), -1
+    while n != (n := blocked.count()):  # a block may reach a path whose queries have aliases of their own
+        reached = saved(groups.join(blocked, "component").select("node").distinct())
+        under = ends.join(reached.withColumnRenamed("node", "whole"), "whole").select("component")
+        blocked = saved(blocked.union(under).distinct())
+    named = lambda node: reached.select(F.col("node").alias(node), F.lit("block").alias(f"by_{node}"))
+    return (judge(parts(pages, "url", "page_id")).join(named("node"), "node", "left").join(named("whole"), "whole", "left")
+            .select("page_id", "host", "path", "rule", F.coalesce("stated", "by_node", "by_whole", F.lit("allow")).alias("verdict")))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _EMPTY = r"""(?:[^>"'=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]*+)|"[^"]*+"|'[^']*+')*+/>"""
 _CLOSED = re.compile(_EMPTY)
 #: Within script, style and textarea, and within a title that ends, tags are plain characters.
-_TOKEN = re.compile(
+MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea)(?=[\s/>])(?!" + _EMPTY + r").*?(?:</(?P=raw)\s*>|\Z)"
     r"|<title(?=[\s>])(?:(?!<(?:title|body)\b).)*?</title\s*>|<[!?][^>]*>"
     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z][^>]*>""", re.S | re.I)
@@ -88,7 +88,7 @@ def page_tree(page: str, labelled: bool = False) -> Tree:
         linked = 0
 
     at, hidden_to = 0, -1
-    tokens = list(_TOKEN.finditer(page))
+    tokens = list(MARKUP.finditer(page))
     hidden = _hidden_parts(page, tokens)
     for k, token in enumerate(tokens):
         if k <= hidden_to:
