@@ -18,7 +18,7 @@ _TERM = re.compile(rb"[a-z\x80-\xff]+")
 _BREAK = re.compile(rb"[^a-z\x80-\xff]")
 _PIECE_BYTES = 4 << 20
 _HELD_TERMS = 1_000_000
-_BLOCK_CELLS = 4_000_000
+_BLOCK_CELLS = 200_000
 GROUP = ["lang", "source"]
 
 
