@@ -33,7 +33,8 @@ class _Labels:
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
-        self.sizes = np.array([len(t) for t in tokens])
+        self.widths = [len(t) for t in tokens]
+        self.sizes = np.array(self.widths)
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
     def placed(self, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -86,25 +87,33 @@ class Aligner:
 
     def __init__(self, left: ByteTokenizer, right: PieceTokenizer):
         self.left, self.right = left, right
-        self.windows: dict[tuple, tuple[str, int, list[int]]] = {}
+        self.windows: dict[tuple, tuple[str, int, tuple[int, ...]]] = {}
         self.held = 0
 
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, list[int]]:
+    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, tuple[int, ...]]:
         """Groups as text, their number, and the links (left id, right id) packed into integers."""
         known = self.windows.get((a, b))
         if known:
             return known
-        ends_a, ends_b = np.cumsum(self.left.sizes[list(a)]), np.cumsum(self.right.sizes[list(b)])
-        _, cuts_a, cuts_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        groups, i, j = [], 0, 0
-        for p, q in zip((cuts_a + 1).tolist(), (cuts_b + 1).tolist()):
-            groups.append(f"{','.join(map(str, a[i:p]))}|{','.join(map(str, b[j:q]))}")
-            i, j = p, q
-        # A token overlaps those from the first that ends after its start to the first that reaches its end.
-        first = np.searchsorted(ends_b, ends_a - self.left.sizes[list(a)], "right")
-        last = np.searchsorted(ends_b, ends_a, "left")
-        links = [x * _SHIFT + y for x, f, t in zip(a, first.tolist(), last.tolist()) for y in b[f:t + 1]]
-        found = ";".join(groups), len(groups), links
+        size_a, size_b = self.left.widths, self.right.widths
+        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
+        end_a, end_b = size_a[a[0]], size_b[b[0]]
+        while True:
+            links.append(a[i] * _SHIFT + b[j])
+            if end_a < end_b:
+                i += 1
+                end_a += size_a[a[i]]
+            elif end_b < end_a:
+                j += 1
+                end_b += size_b[b[j]]
+            else:
+                i, j = i + 1, j + 1
+                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
+                if i == len(a):
+                    break
+                first_a, first_b = i, j
+                end_a, end_b = end_a + size_a[a[i]], end_b + size_b[b[j]]
+        found = ";".join(groups), len(groups), tuple(links)
         if self.held > _MEMO_TOKENS:
             self.windows.clear()
             self.held = 0
