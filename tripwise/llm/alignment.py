@@ -37,14 +37,11 @@ class _Labels:
         self.sizes = np.array(self.widths)
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
-    def placed(self, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Byte ends of the tokens, and the positions of those that begin with a space."""
-        which = np.array(ids)
-        ends = np.cumsum(self.sizes[which])
-        return ends, np.flatnonzero(self.spaced[which])
-
-    def spell(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def words(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Positions and first bytes of the tokens that begin with a space, and the length of all tokens."""
+        ends = np.cumsum(self.sizes[ids])
+        at = np.flatnonzero(self.spaced[ids])
+        return at, ends[at] - self.sizes[ids[at]], int(ends[-1])
 
 
 class ByteTokenizer(_Labels):
@@ -62,11 +59,11 @@ class ByteTokenizer(_Labels):
         self.slow = Tokenizer.from_str(spec)
         self.slow.encode_special_tokens = True
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids. The quicker library cannot split white space of a million characters; the other one can."""
         if len(text) > 50_000 and _LONG_GAP.search(text):
-            return self.slow.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text)
 
 
 class PieceTokenizer(_Labels):
@@ -78,23 +75,27 @@ class PieceTokenizer(_Labels):
         super().__init__([bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
                           for i, p in enumerate(pieces)])
 
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode(text)
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode(text), np.uint32)
+
+    def spell(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 class Aligner:
-    """Splits texts where both tokenizers start a word, and aligns each distinct window of ids once."""
+    """Splits texts where both tokenizers start a word, and aligns each distinct window of ids once.
+
+    A window is known by its ids on both sides, packed into bytes.
+    """
 
     def __init__(self, left: ByteTokenizer, right: PieceTokenizer):
         self.left, self.right = left, right
-        self.windows: dict[tuple, tuple[str, int, tuple[int, ...]]] = {}
+        self.windows: dict[tuple[bytes, bytes], tuple[str, int, tuple[int, ...]]] = {}
         self.held = 0
 
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, tuple[int, ...]]:
+    def window(self, packed_a: bytes, packed_b: bytes) -> tuple[str, int, tuple[int, ...]]:
         """Groups as text, their number, and the links (left id, right id) packed into integers."""
-        known = self.windows.get((a, b))
-        if known:
-            return known
+        a, b = (memoryview(x).cast("I").tolist() for x in (packed_a, packed_b))
         size_a, size_b = self.left.widths, self.right.widths
         groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
         end_a, end_b = size_a[a[0]], size_b[b[0]]
@@ -107,8 +108,11 @@ class Aligner:
                 j += 1
                 end_b += size_b[b[j]]
             else:
+                if i == first_a and j == first_b:
+                    groups.append(f"{a[i]}|{b[j]}")
+                else:
+                    groups.append(f"{','.join(map(str, a[first_a:i + 1]))}|{','.join(map(str, b[first_b:j + 1]))}")
                 i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
                 if i == len(a):
                     break
                 first_a, first_b = i, j
@@ -118,7 +122,7 @@ class Aligner:
             self.windows.clear()
             self.held = 0
         self.held += len(a) + len(b) + 10
-        self.windows[a, b] = found
+        self.windows[packed_a, packed_b] = found
         return found
 
     def align(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
@@ -127,14 +131,14 @@ class Aligner:
         if not text:
             return 0, 0, 0, 0, "", none, none
         raw, a, b = b" " + text.encode(), self.left.encode(" " + text), self.right.encode(text)
-        if self.left.spell(a) != raw or self.right.spell(b) != raw:
+        (words_a, starts_a, size_a), (words_b, starts_b, _) = self.left.words(a), self.right.words(b)
+        if size_a != len(raw) or self.right.spell(b) != raw:  # the left side keeps every byte of what it covers
             return 0, 0, 0, 0, "", none, none
-        (ends_a, words_a), (ends_b, words_b) = self.left.placed(a), self.right.placed(b)
-        starts_a = ends_a[words_a] - self.left.sizes[np.array(a)[words_a]]
-        starts_b = ends_b[words_b] - self.right.sizes[np.array(b)[words_b]]
         _, at_a, at_b = np.intersect1d(starts_a, starts_b, assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = [*words_a[at_a].tolist(), len(a)], [*words_b[at_b].tolist(), len(b)]
-        found = [self.window(tuple(a[i:p]), tuple(b[j:q])) for i, p, j, q in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        cuts_a, cuts_b = [*(4 * words_a[at_a]).tolist(), 4 * len(a)], [*(4 * words_b[at_b]).tolist(), 4 * len(b)]
+        ids_a, ids_b, known = a.tobytes(), b.tobytes(), self.windows.get
+        windows = [(ids_a[i:p], ids_b[j:q]) for i, p, j, q in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        found = [known(w) or self.window(*w) for w in windows]
         texts, sizes, links = zip(*found)
         every = np.fromiter(chain.from_iterable(links), np.int64)
         return (len(a), len(b), sum(sizes), len(every), sha256(";".join(texts).encode()).hexdigest(),
