@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripwise.llm.storage import table
 
 WORD_FILE = "word_bpe_49k.json"
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 150_000
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\x09-\x0D\x20a-z0-9]+")
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
@@ -140,6 +140,7 @@ class WordTokenizer:
         """Token ids as little-endian unsigned 32-bit integers."""
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
+            self.automaton.arcs.clear()
         out = []
         for k, part in enumerate(self.cut.split(text)):
             if k % 2:

@@ -44,10 +44,13 @@ class TextModel:
     def evidence(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's number of letters' bytes and its log-likelihood per language."""
         codes, rows = _triples(raw, offsets)
-        sums = np.concatenate((np.zeros((1, len(self.languages))), np.cumsum(self.logs[codes], 0)))
+        # One language at a time: a table of all triples and languages would outgrow the text many times over.
+        sums = np.empty((len(rows) - 1, len(self.languages)))
+        for k in range(len(self.languages)):
+            sums[:, k] = np.diff(np.concatenate(([0.0], np.cumsum(self.logs[codes, k])))[rows])
         letters = np.concatenate(([0], np.cumsum(_LETTERS[raw] != 32)))
         damp = np.minimum(1, EVIDENCE / np.maximum(np.diff(rows), 1))
-        return np.diff(letters[offsets]), np.diff(sums[rows], axis=0) * damp[:, None]
+        return np.diff(letters[offsets]), sums * damp[:, None]
 
 
 def fit_text_model(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> TextModel:

@@ -47,7 +47,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     base = np.full(n, _BASE, np.uint64)
     inverse = np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
@@ -57,7 +57,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to ``n - 1`` of an odd base modulo 2**64, and of its inverse."""
-    up, down = _powers(1 << max(16, (n - 1).bit_length()))
+    up, down = _powers(1 << max(SLICE_BYTES.bit_length(), (n - 1).bit_length()))
     return up[:n], down[:n]
 
 
