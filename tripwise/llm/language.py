@@ -57,8 +57,7 @@ def fit_text_model(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS)
     """Learn the languages named in ``lang`` from about ``max_documents`` documents of each.
 
     Every language with ``ENOUGH_DOCUMENTS`` is learned, however small its part
-    of the table. Only one table of counts per language and task reaches the
-    driver. If no document names a language, the only one is ``und``
+    of the table. The counts are summed up on the cluster. If no document names a language, the only one is ``und``
     (undetermined).
     """
     def count(batches):
@@ -69,8 +68,10 @@ def fit_text_model(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS)
                 codes, rows = _triples(raw, offsets)
                 for k, (a, b) in enumerate(zip(rows[:-1], rows[1:])):
                     total[langs[first + k]] = total.get(langs[first + k], 0) + np.bincount(codes[a:b], minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.list_(pa.int64()))],
-                                         ["lang", "counts"])
+        for lang, found in total.items():
+            bucket = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(bucket), pa.string()), pa.array(bucket), pa.array(found[bucket])],
+                                             ["lang", "bucket", "n"])
 
     labelled = docs.where("text is not null").select("doc_id", _code(F.col("lang")), "text").where("lang != ''")
     found = saved(labelled.groupBy("lang").count())
@@ -79,10 +80,12 @@ def fit_text_model(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS)
     if not shares:
         return TextModel({})
     picked = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) < F.create_map(*shares)[F.col("lang")]
+    sums = (labelled.where(picked).select("lang", "text").mapInArrow(count, "lang string, bucket long, n long")
+            .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     counts: dict[str, np.ndarray] = {}
-    for lang, part in labelled.where(picked).select("lang", "text").mapInArrow(count, "lang string, counts array<long>").toLocalIterator():
-        counts[lang] = counts.get(lang, 0) + np.array(part)
-    return TextModel({k: c for k, c in counts.items() if c.sum()})
+    for lang, bucket, n in zip(*(sums[c].to_pylist() for c in ("lang", "bucket", "n"))):
+        counts.setdefault(lang, np.zeros(BUCKETS))[bucket] = n
+    return TextModel(counts)
 
 
 def _code(language: Column) -> Column:
@@ -140,8 +143,9 @@ def identified(rows: DataFrame, model: TextModel, keys: list[str]) -> DataFrame:
     everywhere = sites.agg(*[F.sum(f"s{i}").alias(f"all{i}") for i in span]).first()
     share = (np.array(everywhere, float) if everywhere[0] is not None else np.zeros(len(languages))) + 1
     share = share / share.sum()
+    each = sites
     for name, group in (("declared", "d"), ("suffix", "x"), ("host", "h"), ("domain", "m")):
-        sites = sites.join(sites.groupBy(name).agg(*[F.sum(f"s{i}").alias(f"{group}{i}") for i in span]), name)
+        sites = sites.join(each.groupBy(name).agg(*[F.sum(f"s{i}").alias(f"{group}{i}") for i in span]), name)
     sites = sites.select("declared", "host", *[F.array(*[f"{g}{i}" for i in span]).alias(g) for g in "dxhm"])
 
     judged = heard.join(sites, ["declared", "host"])
