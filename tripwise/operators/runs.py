@@ -161,3 +161,27 @@ def rank_runs(runs: DataFrame) -> DataFrame:
     order = [*rank_order(F.col("rmse_sec")), F.col("experiment_dir").asc(), F.col("run_dir").asc()]
     ranked = with_positions(runs, order)
     return ranked.select("position", *RUN_COLUMNS)
+
+
+def run_reproducibility(entries: DataFrame) -> DataFrame:
+    """Whether finished runs of one model, full commit and set of params ended with the same metrics.
+
+    One row per finished run with a commit. Runs are grouped by a digest of
+    their sorted params, so long values do not travel with the group keys.
+    ``rmse_gap`` is the spread of the group's finite errors; ``reproduced`` is
+    NULL for a run without a repeat.
+    """
+    run = ["experiment_dir", "run_dir"]
+    details = entries.groupBy(*run).agg(
+        F.max(F.when((F.col("kind") == "tag") & (F.col("key") == COMMIT_TAG), F.col("value"))).alias("commit"),
+        F.sha2(F.to_json(F.array_sort(F.collect_list(F.when(F.col("kind") == "param", F.struct("key", "value"))))), 256).alias("settings"))
+    rmse = strip_space(F.col("rmse_sec"))
+    number = F.when(rmse.rlike(FLOAT_TEXT), rmse.try_cast("double"))
+    finished = (run_table(entries).where(F.col("status") == "FINISHED").join(details.where("commit != ''"), run)
+                .withColumn("number", F.when(F.abs(number) < float("inf"), number)))
+    group = ["run_name", "commit", "settings"]
+    results = finished.groupBy(*group).agg(
+        F.count("*").alias("repeats"), F.count_distinct(F.struct(*METRICS)).alias("distinct_results"),
+        (F.max("number") - F.min("number")).alias("rmse_gap"))
+    return finished.select(*run, *group).join(results, group).select(
+        *run, "repeats", "distinct_results", "rmse_gap", F.when(F.col("repeats") > 1, F.col("distinct_results") == 1).alias("reproduced"))

@@ -54,7 +54,10 @@ class TrainingData:
 
 
 def training_data(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> TrainingData:
-    processed = trips.current_processed_trips(spark, root)
+    return split_for_training(trips.current_processed_trips(spark, root), test_size, seed)
+
+
+def split_for_training(processed: DataFrame, test_size: float = 0.2, seed: int = 42) -> TrainingData:
     labelled = materialize(sp.train_val_split(processed, "id", test_size, seed), "split_trips")
     fp = fingerprint(processed).first()["fingerprint"]
     return TrainingData(processed, labelled, f"{fp[:20]}-s{seed}-t{test_size}")
@@ -277,10 +280,13 @@ class TrainingOutcome:
 
 
 def train_and_publish(spark: SparkSession, root: str, out_dir: str | None = None,
-                      specs: list[md.ModelSpec] = md.MODEL_SPECS) -> TrainingOutcome:
-    """Fit, rank and log the models of ``specs``, write the leaderboard and save the best one."""
+                      specs: list[md.ModelSpec] = md.MODEL_SPECS, rows: DataFrame | None = None) -> TrainingOutcome:
+    """Fit, rank and log the models of ``specs``, write the leaderboard and save the best one.
+
+    They learn from ``rows``, or from the processed trips of ``root`` if there are none given.
+    """
     out_dir = out_dir or fresh_subdir(spark, "training")
-    data = training_data(spark, root)
+    data = training_data(spark, root) if rows is None else split_for_training(rows)
     runs_table = os.path.join(out_dir, "runs")
     results, models = compare(spark, data, runs_table, specs)
     board = ranked(_results_frame(spark, results)).select("model", "rmsle", "rmse_sec", "mae_sec", "r2", "rank", "ordinal")
@@ -315,7 +321,6 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
     outcome = train_and_publish(spark, root)
     return read_runs(spark, outcome.runs_table)
 
-
 def promotion_decision(current: PipelineModel, candidate: PipelineModel, holdout: DataFrame,
                        current_name: str = "current", candidate_name: str = "candidate") -> DataFrame:
     """Compare a retrained candidate with the serving model on one holdout before promotion.
