@@ -280,3 +280,24 @@ def test_stages_survive_odd_and_empty_tables(spark, odd_docs, data_dir):
         assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() == docs.count()
     kept = {r.doc_id for r in corpus_pipeline.in_known_language(spark, odd_docs, "").collect()}
     assert {207, 203, 0}.issubset(kept) and not kept & {200, 201, 202}
+
+
+def test_main_text_without_article_elements(spark):
+    """Made-up pages with unnamed containers; none has an article element to learn from."""
+    page = lambda body: f"<html><head><title>t</title></head><body>{body}</body></html>"
+    menu, foot = '<nav class="menu"><ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul></nav>', '<footer class="footer"><p>All rights</p></footer>'
+    text = "<p>First the rain came over the hills.</p><p>Then everybody went inside.</p>"
+    rows = [(1, "", page(f"<section><h2>Rain</h2>{text}</section>")), (2, "", page(f"{menu}<div>{text}</div>{foot}")), (3, "", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extraction.main_texts(pages, extraction.learned_from(pages)).collect()}
+    whole = "First the rain came over the hills.\n\nThen everybody went inside."
+    assert found == {1: f"Rain\n\n{whole}", 2: whole, 3: ""}
+
+
+def test_tokens_of_characters_newer_than_the_tables():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_FILE), encoding="utf-8") as file:
+        spec = file.read()
+    library, own = Tokenizer.from_str(spec), bpe.WordTokenizer(spec)
+    for code in [0x558, 0x58B, 0x208F, 0xA7CB, 0x10940, 0x1FAE9, 0x2FFFE]:
+        text = f"Über a{chr(code)}b {chr(code)}1 !{chr(code)}"
+        assert list(memoryview(own.encode(text)).cast("I")) == library.encode(text, add_special_tokens=False).ids

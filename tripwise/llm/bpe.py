@@ -12,6 +12,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripwise.llm.storage import table
 
@@ -32,6 +33,14 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b if b in plain else next(rest)) for b in range(256)}
 
 
+@lru_cache(maxsize=1)
+def _unassigned() -> re.Pattern:
+    """Characters unknown to Python's Unicode tables, on which other tables may differ."""
+    known = [unicodedata.category(chr(c)) != "Cn" for c in range(0x110000)]
+    edges = [c for c in range(1, 0x110000) if known[c] != known[c - 1]] + [0x110000]
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2], edges[1::2])) + "]")
+
+
 class MergeAutomaton:
     """A deterministic automaton that accepts exactly the token sequences which the merges yield.
 
@@ -133,6 +142,7 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.automaton = MergeAutomaton(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self.words = _Words(self.automaton)
+        self.library = Tokenizer.from_str(spec)
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
@@ -147,6 +157,10 @@ class WordTokenizer:
                 out.append(self.special[part].to_bytes(4, "little"))
             elif part.isascii():
                 out += map(self.words.__getitem__, _ASCII_WORDS.findall(part.lower()))
+            elif _unassigned().search(part):  # only the library knows how it splits these
+                plain = self.library.normalizer.normalize_str(part)
+                for word, _ in self.library.pre_tokenizer.pre_tokenize_str(plain):
+                    out += [i.to_bytes(4, "little") for i in self.automaton.encode(word)]
             else:
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
                 out += map(self.words.__getitem__, _WORDS.findall(plain))

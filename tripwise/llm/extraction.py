@@ -126,7 +126,7 @@ def page_tree(page: str, labelled: bool = False) -> Tree:
             else:
                 names += [f"named {w.lower()}" for w in _WORD.findall(value)]
         tree.parent.append(open_nodes[-1])
-        tree.features.append([f"tag {tag}", *names])
+        tree.features.append([f"tag {tag}", *(names or [f"unnamed {tag}"])])
         tree.text.append(None)
         tree.truth.append(truth)
         if tag != "hr":
@@ -183,12 +183,19 @@ class ContentModel(NamedTuple):
     pair: np.ndarray
 
     def main_texts(self, pages: list[str | None]) -> list[str]:
-        """Per page, the blocks that are more likely content than not, in page order."""
+        """Per page, the blocks that are more likely content than not, in page order.
+
+        Where none is, the likeliest ones count if they are no less likely than one in eight.
+        """
         trees = [page_tree(p or "") for p in pages]
         forest = Forest(trees, self.names)
         odds = forest.marginals(self.weights, self.pair)[0]
-        return ["\n\n".join(t for t, o in zip(tree.text, odds[first:]) if t is not None and o >= 0)
-                for tree, first in zip(trees, forest.pages)]
+        texts = []
+        for tree, first in zip(trees, forest.pages):
+            found = [(t, o) for t, o in zip(tree.text, odds[first:]) if t is not None]
+            least = min(0.0, max(max((o for _, o in found), default=0.0) - 1, -2.0))
+            texts.append("\n\n".join(t for t, o in found if o >= least))
+        return texts
 
 
 #: What sites call the parts of a page. Training pages are dressed in these names.
@@ -206,6 +213,12 @@ OTHER_NAMES = {
 _OWN_TAGS = {"nav", "header", "footer", "aside", "form"}
 
 
+PLAIN_ARTICLE = "<h1>An evening by the river</h1>" + "".join(f"<p>{line}</p>" for line in (
+    "The boats came back late, and most of the town had gone down to meet them.",
+    "Nobody had expected the weather to hold, so the nets were full and the talk was loud.",
+    "By nine the lamps were lit along the quay.", "What was left over went to the kitchens behind the market hall."))
+
+
 def dressed_pages(articles: list[str], seed: int = 7) -> list[str]:
     """1,000 labelled pages or more: articles in varied markup, among parts that other articles' lines fill.
 
@@ -248,7 +261,7 @@ def dressed_pages(articles: list[str], seed: int = 7) -> list[str]:
             out.append(f'<html><body data-main="1">{"".join(around[:4])}{"".join(pieces)}{"".join(around[4:])}</body></html>')
             continue
         tag = draw.choice(["article", "article", "main", "div", "div", "section"])
-        name = f' class="{draw.choice(CONTENT_NAMES)}"' if tag in ("div", "section") or draw.random() < 0.3 else ""
+        name = f' class="{draw.choice(CONTENT_NAMES)}"' if draw.random() < (0.6 if tag in ("div", "section") else 0.3) else ""
         body = f'<{tag}{name} data-main="1">{"".join(pieces)}</{tag}>'
         if draw.random() < 0.4:
             body = f'<div class="{draw.choice(["wrapper", "container", "page", "row", "layout"])}">{body}{part("aside") if draw.random() < 0.5 else ""}</div>'
@@ -286,12 +299,11 @@ def fit_content_model(labelled: list[str], rounds: int = 150) -> ContentModel:
 def learned_from(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> ContentModel:
     """Fit the model on about ``max_pages`` pages that mark their article by an ``article`` element.
 
-    Without such pages, every block counts as content.
+    Without such pages it learns from a plain article of its own.
     """
     article = F.regexp_extract("html", r"(?is)<article\b[^>]*>(.*?)</article\s*>", 1)
-    rows = hashed_sample(pages.where("html like '%<article%'"), "page_id", max_pages).select("page_id", article).collect()
-    articles = [text for _, text in sorted(rows) if text]
-    return fit_content_model(dressed_pages(articles)) if articles else ContentModel({}, np.zeros(0), np.zeros((2, 2)))
+    rows = hashed_sample(pages.where(F.col("html").rlike("(?i)<article")), "page_id", max_pages).select("page_id", article).collect()
+    return fit_content_model(dressed_pages([text for _, text in sorted(rows) if text] or [PLAIN_ARTICLE]))
 
 
 def main_texts(pages: DataFrame, model: ContentModel) -> DataFrame:
