@@ -157,7 +157,8 @@ class WordTokenizer:
                 out.append(self.special[part].to_bytes(4, "little"))
             elif part.isascii():
                 out += map(self.words.__getitem__, _ASCII_WORDS.findall(part.lower()))
-            elif _unassigned().search(part):  # only the library knows how it splits these
+            elif not " ".join(part.split()).isprintable() and _unassigned().search(part):
+                # Only the library knows how it splits these characters.
                 plain = self.library.normalizer.normalize_str(part)
                 for word, _ in self.library.pre_tokenizer.pre_tokenize_str(plain):
                     out += [i.to_bytes(4, "little") for i in self.automaton.encode(word)]
