@@ -25,7 +25,7 @@ ROW = "row_in_stage"
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with a unique number per row, written once so that all later reads see the same ones."""
     path = new_folder(spark, "corpus-rows")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
