@@ -35,8 +35,12 @@ def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language is recognised, such as texts without letters."""
-    rows = numbered(spark, docs)
+    """Drop documents in which no language is recognised, such as texts without letters.
+
+    Rows alike in text, language and source are judged alike, so a digest of these names them.
+    """
+    alike = [F.md5(F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in ("text", "lang", "source")]
+    rows = docs.withColumn(ROW, F.md5(F.concat(*alike)))
     judged = identified(document_evidence(rows.withColumn("doc_id", F.col(ROW))), fit_text_model(rows), ["doc_id"])
     return without(rows, judged.where("not accepted").select(F.col("doc_id").alias(ROW)))
 
