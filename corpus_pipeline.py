@@ -41,7 +41,8 @@ def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     """
     alike = [F.md5(F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in ("text", "lang", "source")]
     rows = docs.withColumn(ROW, F.md5(F.concat(*alike)))
-    judged = identified(document_evidence(rows.withColumn("doc_id", F.col(ROW))), fit_text_model(rows), ["doc_id"])
+    # Written first: a filter pushed into the judgement would repeat its long formulas many times over.
+    judged = saved(identified(document_evidence(rows.withColumn("doc_id", F.col(ROW))), fit_text_model(docs), ["doc_id"]))
     return without(rows, judged.where("not accepted").select(F.col("doc_id").alias(ROW)))
 
 
