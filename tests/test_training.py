@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tripwise.operators import models as md
@@ -44,3 +46,22 @@ def test_linear_fit_keeps_the_mean(spark, data_dir):
     model, trips = training.full_linear_model(spark, f"{data_dir}/sf0.001")
     means = model.transform(trips).agg(F.avg("prediction"), F.avg("log_trip_duration")).first()
     assert means[0] == pytest.approx(means[1], abs=1e-6)
+
+
+def test_a_curve_that_dips_and_recovers_stops_at_the_later_round():
+    falling = [5.0, 4.0, 3.0]
+    assert md.best_round([*falling, *[3.5] * 9, 2.0, *[2.5] * 10, 1.0]) == (13, True)
+    assert md.best_round([*falling, *[3.5] * 10, 2.0]) == (3, True)
+    assert md.best_round(falling) == (3, False) and md.best_round([float("nan")]) == (1, False)
+
+
+def test_boosting_stops_where_held_back_rows_are_predicted_best(spark):
+    """Made-up noisy steps: few rounds learn them, and many more would only learn the noise."""
+    rows = (spark.range(600, numPartitions=2).withColumn("x", F.rand(1)).withColumn(md.HOLDOUT_COLUMN, F.col("id") % 4 == 0)
+            .withColumn("log_trip_duration", F.floor(F.col("x") * 4) + F.randn(2)))
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows).checkpoint()
+    booster = GBTRegressor(labelCol="log_trip_duration", maxIter=24, maxDepth=3, stepSize=0.25, seed=1)
+    kept = md.fit_with_patience(booster, rows, first_rounds=12)
+    whole = booster.fit(rows.where(~F.col(md.HOLDOUT_COLUMN))).evaluateEachIteration(rows.where(md.HOLDOUT_COLUMN), "squared")
+    assert kept.getNumTrees == md.best_round(whole)[0] < 24
+    assert kept.evaluateEachIteration(rows.where(md.HOLDOUT_COLUMN), "squared")[-1] == pytest.approx(min(whole[:kept.getNumTrees]))
