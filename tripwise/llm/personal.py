@@ -16,6 +16,8 @@ from tripwise.llm.storage import hashed_sample, table
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_TRAINING_DOCUMENTS = 20_000
+MAX_TRAINING_CANDIDATES = 200_000
+CONTEXT = 24
 PRECISION = 0.98
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -103,11 +105,11 @@ def proposals(text: str) -> list[Span]:
 def span_features(text: str, span: Span) -> list[float]:
     """Format of a candidate and what stands around it."""
     start, kind, end = span
-    part, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 24]
-    digits = _digits(part)
+    part, before, after = text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
+    digits, groups = _digits(part), re.findall("[0-9]+", part) or [""]
     side = lambda c: 0 if not c or c.isspace() else 1 if c.isalpha() else 2 if c.isdigit() else 3
     return [
-        kind, end - start, len(digits), len(_GROUP.findall(part)), part.count(" "), part.count("-"), part.count("."),
+        kind, end - start, len(digits), len(groups), len(groups[0]), len(groups[-1]), part[-1].isalpha(), part.count(" "), part.count("-"), part.count("."),
         part.count("(") - part.count(")"), part.count("("), part[0] == "+", part.count("@"),
         kind in (1, 2) and _valid(kind, part), len(set(digits)), side(before[-1:]), side(after[:1]),
         len(_digits(before[-8:])), len(_digits(after[:8])), len(before.split()[-1]) if before.split() else 0,
@@ -153,25 +155,82 @@ def _thresholds(scores: np.ndarray, truth: np.ndarray, kinds: np.ndarray) -> tup
     return tuple(least)
 
 
-def fit_detector(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> Detector:
-    """Fit the trees and their thresholds on candidates from about ``max_documents`` documents.
+def other_forms(kind: int, match: str) -> list[tuple[str, int]]:
+    """An exact match as the patterns do not know it, and its digits in other uses.
 
-    The exact patterns label the candidates: a candidate that equals an exact
-    span is right, one that touches none is wrong, and the rest are left out.
-    Half of them fit the trees; the other half set the thresholds, at a
-    precision of 98 %.
+    Each comes with how many of its first characters are personal data.
+    """
+    if kind == 0:
+        name, host = match.rsplit("@", 1)
+        forms = [f"{name} (at) {host.replace('.', ' (dot) ')}", f"{name}[at]{host.replace('.', '[dot]')}", f"{name} (at) {host}", f"{name} @ {host}"]
+        return [*[(f, len(f)) for f in forms], (f"{len(name)} @ {len(host)}.50", 0)]
+    digits = _digits(match)
+    threes = lambda d: " ".join(d[i:i + 3] for i in range(0, len(d), 3))
+    wrong = [threes(digits + digits[::-1]), f"{digits[0]}.{digits[1:]}"]
+    right = []
+    if kind == 3:
+        groups = re.findall("[0-9]+", match)
+        local = groups[1:] if len(digits) - len(groups[0]) >= 9 else groups
+        if len(local) > 1:
+            right = [match[1:], f"({local[0]}) {'-'.join(local[1:])}", *[c.join(local) for c in "-. "]]
+        wrong += [digits, threes(digits[:9]), f"{digits[0]} {threes(digits[:9])}", f"{digits[:5]}.{digits[5:]}",
+                  f"20{digits[1:3]}-0{digits[3]}-1{digits[4]} 1{digits[5]}:00", f"978-{digits[1]}-{digits[2:4]}-{digits[3:9]}-{digits[0]}"]
+    beside = [f"{match} {digits[::-1][:n]}" for n in (3, 6)] if kind > 1 else []
+    return [*[(f, len(f)) for f in right], *[(f, 0) for f in wrong], *[(f, len(match)) for f in beside]]
+
+
+def _plausible(text: str, span: Span) -> bool:
+    """Whether a candidate that no pattern matched may still be personal data."""
+    part = text[span.start:span.end]
+    if span.kind == 0:
+        return part[-1].isalpha()
+    if text[max(0, span.start - 1):span.start].isalnum() or text[span.end:span.end + 1].isalnum():
+        return False
+    if span.kind < 3:
+        return _valid(span.kind, part)
+    groups = re.findall("[0-9]+", part)
+    return part[0] == "+" or len(groups) > 1 and len(groups[-1]) > 2
+
+
+def labelled_candidates(text: str) -> list[list[float]]:
+    """Training rows of one text: 1 or 0 for right or wrong, then the candidate's features.
+
+    Right are candidates that equal an exact match. Wrong are those that only
+    overlap one, and those whose format rules them out. Other candidates may
+    be just what the patterns miss, so they get no label. Each exact match is
+    also put into other forms where it stands (see ``other_forms``).
+    """
+    exact = exact_spans(text)
+    known = set(exact)
+    rows = [[float(s in known), *span_features(text, s)] for s in proposals(text)
+            if s in known or _touches(s, exact) or not _plausible(text, s)]
+    for start, kind, end in exact:
+        before, after = text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
+        for form, length in other_forms(kind, text[start:end]):
+            made, at = before + form + after, len(before)
+            right, place = Span(at, kind, at + length), Span(at, kind, at + len(form))
+            rows += [[float(s == right), *span_features(made, s)] for s in proposals(made) if _touches(s, [place])]
+    return rows
+
+
+def fit_detector(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS,
+                 max_candidates: int = MAX_TRAINING_CANDIDATES) -> Detector:
+    """Fit the trees and their thresholds on labelled candidates of a sample of ``docs``.
+
+    The sample is about ``max_documents`` documents and at most
+    ``max_candidates`` candidates in them, both picked by hash, so every run
+    learns the same. Half of them fit the trees; the other half set the
+    thresholds, at a precision of 98 %. A kind without exact matches in the
+    sample is found by its pattern alone.
     """
     def label(batches):
         for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                exact = exact_spans(text or "")
-                known = set(exact)
-                rows += [[float(s in known), *span_features(text, s)] for s in proposals(text or "") if s in known or not _touches(s, exact)]
+            rows = [row for text in batch.column(0).to_pylist() for row in labelled_candidates(text or "")]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
 
     sample = hashed_sample(docs, "doc_id", max_documents).select(F.col("text").cast("string").alias("text"))
-    rows = sorted(r[0] for r in sample.mapInArrow(label, "row array<double>").limit(10 * max_documents).collect())
+    found = sample.mapInArrow(label, "row array<double>").orderBy(F.xxhash64("row"), "row").limit(max_candidates)
+    rows = sorted(r[0] for r in found.collect())
     if not rows:
         return Detector(None, (2.0,) * len(KINDS))
     data = np.array(rows)
