@@ -163,6 +163,25 @@ def rank_runs(runs: DataFrame) -> DataFrame:
     return ranked.select("position", *RUN_COLUMNS)
 
 
+def finished_runs(entries: DataFrame) -> DataFrame:
+    """The finished runs of ``run_table``, with ``number``, their error in seconds where it is a finite number."""
+    rmse = strip_space(F.col("rmse_sec"))
+    number = F.when(rmse.rlike(FLOAT_TEXT), rmse.try_cast("double"))
+    return run_table(entries).where(F.col("status") == "FINISHED").withColumn("number", F.when(F.abs(number) < float("inf"), number))
+
+
+def settings_by_error(entries: DataFrame) -> DataFrame:
+    """Per model, setting and value tried: the finished runs that used it, their lowest and their mean error.
+
+    Values are compared as text, so ``0.1`` and ``0.10`` are two values. Runs
+    without a finite error count nowhere.
+    """
+    params = entries.where(F.col("kind") == "param").select("experiment_dir", "run_dir", F.col("key").alias("param"), "value")
+    runs = finished_runs(entries).where("number is not null").select("experiment_dir", "run_dir", "run_name", "number")
+    return runs.join(params, ["experiment_dir", "run_dir"]).groupBy("run_name", "param", "value").agg(
+        F.count("*").alias("runs"), F.min("number").alias("best_rmse_sec"), F.avg("number").alias("mean_rmse_sec"))
+
+
 def run_reproducibility(entries: DataFrame) -> DataFrame:
     """Whether finished runs of one model, full commit and set of params ended with the same metrics.
 
@@ -175,10 +194,7 @@ def run_reproducibility(entries: DataFrame) -> DataFrame:
     details = entries.groupBy(*run).agg(
         F.max(F.when((F.col("kind") == "tag") & (F.col("key") == COMMIT_TAG), F.col("value"))).alias("commit"),
         F.sha2(F.to_json(F.array_sort(F.collect_list(F.when(F.col("kind") == "param", F.struct("key", "value"))))), 256).alias("settings"))
-    rmse = strip_space(F.col("rmse_sec"))
-    number = F.when(rmse.rlike(FLOAT_TEXT), rmse.try_cast("double"))
-    finished = (run_table(entries).where(F.col("status") == "FINISHED").join(details.where("commit != ''"), run)
-                .withColumn("number", F.when(F.abs(number) < float("inf"), number)))
+    finished = finished_runs(entries).join(details.where("commit != ''"), run)
     group = ["run_name", "commit", "settings"]
     results = finished.groupBy(*group).agg(
         F.count("*").alias("repeats"), F.count_distinct(F.struct(*METRICS)).alias("distinct_results"),

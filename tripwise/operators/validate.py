@@ -239,3 +239,28 @@ def cleaning_funnel(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFra
               "fail_unique_id", "fail_types", "fail_domain", "fail_box"]
     stacked = ", ".join(f"'{s}', coalesce(`{s}`, 0L)" for s in stages)
     return totals.selectExpr(f"stack({len(stages)}, {stacked}) as (stage, rows)")
+
+
+def quarantined_trips(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """Every row that ``clean_trips`` drops, as it came, with all ``reasons`` that apply.
+
+    ``timestamps`` stands alone, as no other rule judges such a row. Otherwise
+    ``unique_id``, ``types``, ``domain`` and ``box`` are listed in this order,
+    the last two only for rows of the right types, and ``motion`` only where
+    nothing else is wrong. Repeated rows stay as often as they occur: only
+    the repeated ids are grouped, and a hot id's rows may be split in the join.
+    """
+    source = raw.select(*RAW_COLUMNS)
+    timed = with_motion(with_coerced_types(with_parsed_times(source.select(F.struct(*RAW_COLUMNS).alias("raw"), *RAW_COLUMNS))))
+    holds = lambda rule: F.coalesce(rule, F.lit(False))
+    typed = types_ok()
+    judged = timed.select(
+        "raw", times_parsed(timed).alias("timed"), holds(motion_ok(rules)).alias("moves"),
+        F.array_compact(F.array(
+            F.when(~typed, "types"), F.when(typed & ~holds(domain_ok(rules)), "domain"), F.when(typed & ~holds(box_ok(rules)), "box"))).alias("broken"))
+    repeated = parse_timestamps(source).groupBy("id").count().where("count > 1").select(F.col("id").alias("repeated"), F.lit(True).alias("again"))
+    joined = judged.join(repeated, F.col("raw.id").eqNullSafe(F.col("repeated")), "left")
+    found = F.when(F.col("again"), F.concat(F.array(F.lit("unique_id")), "broken")).otherwise(F.col("broken"))
+    reasons = (F.when(~F.col("timed"), F.array(F.lit("timestamps")))
+               .when((F.size(found) == 0) & ~F.col("moves"), F.array(F.lit("motion"))).otherwise(found))
+    return joined.select("raw.*", reasons.alias("reasons")).where(F.size("reasons") > 0)

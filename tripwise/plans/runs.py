@@ -34,6 +34,10 @@ def run_reproducibility(spark: SparkSession, store_root: str) -> DataFrame:
     return rn.run_reproducibility(scan_run_store(spark, store_root))
 
 
+def settings_by_error(spark: SparkSession, store_root: str) -> DataFrame:
+    return rn.settings_by_error(scan_run_store(spark, store_root))
+
+
 def run_report_roundtrip(spark: SparkSession, store_root: str, out_dir: str | None = None) -> DataFrame:
     """Write the run table as one headered CSV and read it back as text."""
     out_dir = out_dir or fresh_subdir(spark, "run_report")

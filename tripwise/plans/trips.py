@@ -64,6 +64,13 @@ def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
     return val.cleaning_funnel(raw_trips(spark, root))
 
 
+def quarantined_trips(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the rows that cleaning drops, unchanged and with their reasons, to a table for their senders."""
+    out_path = out_path or fresh_subdir(spark, "quarantined_trips")
+    write_replacing(val.quarantined_trips(raw_trips(spark, root)), out_path)
+    return spark.read.parquet(out_path)
+
+
 def featured_trips(spark: SparkSession, root: str, include_target: bool = True) -> DataFrame:
     """Clean trips with all features appended."""
     return feat.trip_features(cleaned_trips(spark, root), landmarks(spark, root), include_target)
