@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import csv
+import io
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwise.sources.files import listed_files, opened
 from tripwise.sources.tables import RAW_TRIP_SCHEMA
 
 TEXT_OPTIONS = {
@@ -20,29 +23,36 @@ TEXT_OPTIONS = {
 }
 
 
+def _headers(batches):
+    """Each file's column names; those that trips lack, and repeated ones, are named by position."""
+    for batch in batches:
+        rows = []
+        for path in batch["path"]:
+            with opened(path) as stream:
+                names = next(filter(None, csv.reader(io.TextIOWrapper(stream, encoding="utf-8-sig", newline=""))), [])
+            known = [n if n in RAW_TRIP_SCHEMA.names and n not in names[:i] else f"_{i}" for i, n in enumerate(names)]
+            rows.append((path, known))
+        yield pd.DataFrame(rows, columns=["path", "header"])
+
+
 def read_trip_csv(spark: SparkSession, paths, multiline: bool = False) -> DataFrame:
     """Raw trips from headered CSV files, every value as text, columns matched by header name.
 
-    Each file's header is read first, and files with the same header are then
-    read together, so files may order their columns differently. A column that
-    a file lacks is NULL there; one that trips do not have is left out. Folders
-    are searched for ``*.csv``. Nothing is inferred or trimmed. Files stay
-    splittable unless ``multiline`` (needed only when quoted values hold line
-    breaks).
+    One job reads the headers of all files, and files with the same header are
+    then read together, so files may order their columns differently. A column
+    that a file lacks is NULL there; one that trips do not have is left out.
+    Folders are searched for ``*.csv``. Nothing is inferred or trimmed. Files
+    stay splittable unless ``multiline`` (needed only when quoted values hold
+    line breaks).
     """
-    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(paths).inputFiles()
-    options = {**TEXT_OPTIONS, "multiLine": str(multiline).lower()}
-    with ThreadPoolExecutor(16) as pool:
-        headers = list(pool.map(lambda f: tuple(spark.read.options(**options).csv(f).columns), files))
-    alike: dict[tuple[str, ...], list[str]] = {}
-    for header, file in zip(headers, files):
-        if header:
-            alike.setdefault(header, []).append(file)
-    parts = [spark.createDataFrame([], RAW_TRIP_SCHEMA)] if not alike else []
-    for header, group in alike.items():
+    options = {**TEXT_OPTIONS, "multiLine": str(multiline).lower(), "mode": "FAILFAST"}
+    headers = listed_files(spark, paths, "*.csv").mapInPandas(_headers, "path string, header array<string>")
+    alike = headers.where(F.size("header") > 0).groupBy("header").agg(F.collect_list("path").alias("files")).collect()
+    parts = [] if alike else [spark.createDataFrame([], RAW_TRIP_SCHEMA)]
+    for header, files in alike:
         schema = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
-        rows = spark.read.schema(schema).options(**options).option("mode", "FAILFAST").csv(group)
-        parts.append(rows.select(*[F.col(f"`{f.name}`") if f.name in header else F.lit(None).cast("string").alias(f.name)
+        rows = spark.read.schema(schema).options(**options).csv(files)
+        parts.append(rows.select(*[F.col(f.name) if f.name in header else F.lit(None).cast("string").alias(f.name)
                                    for f in RAW_TRIP_SCHEMA]))
     return reduce(DataFrame.unionByName, parts)
 
@@ -55,9 +65,7 @@ def write_trip_csv(df: DataFrame, path: str, files: int | None = None) -> None:
 
 def has_files(spark: SparkSession, folder: str, pattern: str) -> bool:
     """True when ``folder`` (recursively) holds a file matching the glob ``pattern``."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern) \
-        .option("recursiveFileLookup", "true").load(folder).select("path")
-    return listing.limit(1).count() > 0
+    return not listed_files(spark, folder, pattern).isEmpty()
 
 
 def empty_text_as_null(df: DataFrame) -> DataFrame:
