@@ -2,17 +2,20 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from tripwise.operators import boosting
 from tripwise.operators import models as md
 from tripwise.plans import scoring, training
 from tripwise.session import fresh_subdir
 
 SMALL = [md.SPECS_BY_NAME["linear_regression"],
-         md.ModelSpec(3, "gradient_boosting", {"n_estimators": 5, "max_depth": 3, "learning_rate": 0.5, "subsample": 0.8, "random_state": 42})]
+         md.ModelSpec(3, "gradient_boosting", {"n_estimators": 5, "max_depth": 3, "learning_rate": 0.5, "subsample": 0.8,
+                                             "random_state": 7})]  # a seed of its own, so that no other test has stored this fit
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +68,46 @@ def test_boosting_stops_where_held_back_rows_are_predicted_best(spark):
     whole = booster.fit(rows.where(~F.col(md.HOLDOUT_COLUMN))).evaluateEachIteration(rows.where(md.HOLDOUT_COLUMN), "squared")
     assert kept.getNumTrees == md.best_round(whole)[0] < 24
     assert kept.evaluateEachIteration(rows.where(md.HOLDOUT_COLUMN), "squared")[-1] == pytest.approx(min(whole[:kept.getNumTrees]))
+
+
+def made_up_steps(spark):
+    """Made-up rows whose target steps with a number and with one of three codes, plus noise."""
+    return spark.range(3000, numPartitions=3).withColumn("x", F.rand(1)).withColumn("code", (F.col("id") % 3).cast("int")).withColumn(
+        "y", F.floor(F.col("x") * 4) + F.when(F.col("code") == 1, 3).otherwise(0) + F.randn(2) / 10).withColumn("held", F.col("id") % 5 == 0).checkpoint()
+
+
+def test_one_pass_per_level_boosts_until_held_back_rows_stop_gaining(spark):
+    rows, seen = made_up_steps(spark), []
+
+    def stop(losses):
+        seen.append(list(losses))
+        return md.best_round(losses, patience=3)
+
+    inputs = boosting.Inputs(boosting.cut_points(rows, ["x"], 64), {"code": 3})
+    start, trees = boosting.boost(rows, inputs, "y", "held", 60, 3, 0.5, 2, least_rows=20, most_leaves=7, stop=stop)
+    assert len(trees) == md.best_round(seen[-1], patience=3)[0] == len(seen[-1]) - 3 < 57
+    assert all((tree.column >= 0).sum() <= 6 and tree.rows[tree.rows > 0].min() >= 20 for tree in trees)
+    booster = GBTRegressor(labelCol="y", maxIter=60, maxDepth=3)
+    model = boosting.as_mllib_model(booster, start, trees, inputs, 0.5, spark)
+    vectors = rows.withColumn("is_0", (F.col("code") == 0).cast("int")).withColumn("is_1", (F.col("code") == 1).cast("int")).withColumn("is_2", (F.col("code") == 2).cast("int"))
+    scored = model.transform(VectorAssembler(inputCols=["x", "is_0", "is_1", "is_2"], outputCol="features").transform(vectors))
+    loss = scored.where("held").agg(F.avg(F.pow(F.col("y") - F.col("prediction"), 2))).first()[0]
+    assert loss == pytest.approx(seen[-1][len(trees) - 1]) and loss < 0.05
+
+
+def test_sums_of_one_child_give_the_same_tree_as_sums_of_both():
+    """Made-up bins: each leaf of the tree holds the mean of exactly the rows that reach it."""
+    rng = np.random.default_rng(3)
+    inputs = boosting.Inputs({"a": np.arange(9.0), "b": np.arange(4.0)}, {"c": 3})
+    bins = np.stack([rng.integers(0, 10, 500), rng.integers(0, 5, 500), rng.integers(0, 3, 500)]).astype(np.uint8)
+    target = bins[0] * (bins[2] == 1) + rng.normal(size=500)
+
+    def passed(tree, level, slots):
+        blocks = [((0, 0), bins, target, np.zeros(500, bool))]
+        return next(boosting._level_sums(blocks, tree, level, slots, inputs.sizes, 1.0, [1, 0]))[:-2].reshape(2, -1, inputs.starts[-1])
+
+    tree = boosting._grow(passed, passed(boosting.Tree.empty(4), 0, np.zeros(1, int)), inputs, 4, 5, 16)
+    leaf = tree.reached(bins, 4)
+    for k in np.unique(leaf):
+        assert tree.rows[15 + k] == (leaf == k).sum() >= 5 and tree.values[15 + k] == pytest.approx(target[leaf == k].mean())
+    assert len(np.unique(leaf)) > 8
