@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwise.operators import drift as dr
+from tripwise.operators import quantiles
 from tripwise.operators.quantiles import approx_quantiles, exact_quantiles
 
 PROBS = [0.0, 0.1, 0.3, 0.5, 0.95, 1.0]
@@ -31,6 +32,23 @@ def test_exact_quantiles_with_far_outliers(spark):
     assert np.allclose(got, np.quantile(vals, PROBS), rtol=0, atol=1e-12)
 
 
+@pytest.mark.parametrize("sketched, most_sorted", [([0.5, 0.95], 2000), ([0.2], 100_000)])
+def test_only_values_near_the_quantiles_are_sorted(spark, monkeypatch, sketched, most_sorted):
+    """The second case makes up brackets that miss, as a poor sketch would: the quantiles stay exact."""
+    written, materialize, brackets = [], quantiles.materialize, quantiles._brackets
+
+    def counted(df, name):
+        table = materialize(df, name)
+        written.extend([table.count()] if name == "sorted_values" else [])
+        return table
+
+    monkeypatch.setattr(quantiles, "materialize", counted)
+    monkeypatch.setattr(quantiles, "_brackets", lambda values, probs, group: brackets(values, sketched, group))
+    vals = np.random.default_rng(4).random(50_000)
+    got = exact_quantiles(spark.createDataFrame(pd.DataFrame({"x": vals})), "x", [0.5, 0.95]).orderBy("idx").toPandas()["quantile"]
+    assert np.allclose(got, np.quantile(vals, [0.5, 0.95]), rtol=0, atol=1e-12) and sum(written) < most_sorted
+
+
 def test_approx_quantiles_rank_tolerance(spark):
     vals = np.arange(10_000, dtype=float)
     df = spark.createDataFrame(pd.DataFrame({"x": vals}))
