@@ -133,3 +133,13 @@ def test_trip_csv_columns_are_matched_by_name(spark, tmp_path):
     want = {tuple(f"{n} {k}" for n in names) for k in (1, 2)}
     for table in (read_trip_csv(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]), read_raw_trip_folder(spark, str(tmp_path))):
         assert table.columns == names and {tuple(r) for r in table.collect()} == want
+
+
+def test_only_finished_runs_meet_in_the_report_task(spark, tmp_path, monkeypatch, capsys):
+    from tripwise.plans import runs as plan
+    # A made-up run.
+    write_tree(str(tmp_path), {"1/meta.yaml": "name: e\n", "1/r/meta.yaml": "run_id: r\nstatus: 3\n"})
+    monkeypatch.setattr(plan, "write_csv_report", lambda report, path: report.explain())
+    monkeypatch.setattr(plan, "read_csv_report", lambda *_: None)
+    plan.run_report_roundtrip(spark, str(tmp_path), "unused")
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out

@@ -41,7 +41,8 @@ def settings_by_error(spark: SparkSession, store_root: str) -> DataFrame:
 def run_report_roundtrip(spark: SparkSession, store_root: str, out_dir: str | None = None) -> DataFrame:
     """Write the run table as one headered CSV and read it back as text."""
     out_dir = out_dir or fresh_subdir(spark, "run_report")
-    write_csv_report(tracked_runs(spark, store_root).select(*REPORT_COLUMNS), out_dir)
+    # The exchange keeps the runs' aggregates in many tasks; only their finished rows meet in the task that writes the file.
+    write_csv_report(tracked_runs(spark, store_root).select(*REPORT_COLUMNS).repartition(1), out_dir)
     return read_csv_report(spark, out_dir, REPORT_COLUMNS)
 
 
