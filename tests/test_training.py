@@ -45,6 +45,13 @@ def test_every_request_is_scored_or_rejected(spark, data_dir, trained):
     assert bad.where("reason is null or trip_duration_seconds is not null").count() == 0
 
 
+def test_linear_fit_takes_rows_where_they_lie(spark, data_dir, monkeypatch):
+    _, trips = training.full_linear_model(spark, f"{data_dir}/sf0.001")
+    stats = md.fit_prep_stats(trips)
+    monkeypatch.setattr(type(trips), "repartition", lambda *_: pytest.fail("the training rows were moved"))
+    md.fit_pipeline(md.SPECS_BY_NAME["linear_regression"], trips, stats)
+
+
 def test_linear_fit_keeps_the_mean(spark, data_dir):
     model, trips = training.full_linear_model(spark, f"{data_dir}/sf0.001")
     means = model.transform(trips).agg(F.avg("prediction"), F.avg("log_trip_duration")).first()
