@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwise.operators import drift as dr
 from tripwise.operators import quantiles
-from tripwise.operators.quantiles import approx_quantiles, exact_quantiles
+from tripwise.operators.quantiles import approx_quantiles, column_quantiles, exact_quantiles
 
 PROBS = [0.0, 0.1, 0.3, 0.5, 0.95, 1.0]
 
@@ -49,6 +49,31 @@ def test_only_values_near_the_quantiles_are_sorted(spark, monkeypatch, sketched,
     assert np.allclose(got, np.quantile(vals, [0.5, 0.95]), rtol=0, atol=1e-12) and sum(written) < most_sorted
 
 
+@pytest.mark.parametrize("sketched", [PROBS, [0.2]])
+def test_quantiles_of_whole_columns(spark, monkeypatch, sketched):
+    """The second case makes up brackets that miss: the quantiles stay exact."""
+    brackets = quantiles._brackets
+    monkeypatch.setattr(quantiles, "_brackets", lambda values, probs, group: brackets(values, sketched, group))
+    rng = np.random.default_rng(6)
+    pdf = pd.DataFrame({"a": rng.normal(size=30_000), "b": rng.integers(0, 4, 30_000).astype(float), "c": 0.5, "none": np.nan})
+    pdf.loc[::7, "a"] = np.nan
+    got = column_quantiles(spark.createDataFrame(pdf), list(pdf), PROBS).toPandas()
+    assert set(got.feature) == {"a", "b", "c"}
+    for name, rows in got.groupby("feature"):
+        assert np.allclose(rows.sort_values("idx")["quantile"], np.nanquantile(pdf[name], PROBS), rtol=0, atol=1e-12)
+
+
+def test_bins_are_counted_without_a_row_per_value(spark, capsys):
+    rows = [("x", 0.0, 5.0), ("x", 1.0, None), (None, 2.0, 9.0), ("x", 2.5, float("inf")), ("y", -1.0, 5.0)]
+    edges = spark.createDataFrame([("a", [0.0, 1.0, 2.0]), ("b", [4.5, 5.5])], "feature string, edges array<double>")
+    counts = dr.bin_counts(spark.createDataFrame(rows, "s string, a double, b double"), ["a", "b"], edges, ["s"])
+    assert {tuple(r) for r in counts.collect()} == {
+        ("x", "a", 0, 1), ("x", "a", 1, 1), (None, "a", 1, 1), ("x", "a", -1, 1), ("y", "a", -1, 1),
+        ("x", "b", 0, 1), (None, "b", -1, 1), ("y", "b", 0, 1)}
+    counts.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_approx_quantiles_rank_tolerance(spark):
     vals = np.arange(10_000, dtype=float)
     df = spark.createDataFrame(pd.DataFrame({"x": vals}))

@@ -10,18 +10,21 @@ PSI semantics:
 * shares are floored at 1e-6 without renormalizing and
   ``psi = sum((c - r) * ln(c / r))``.
 
-Features are unpivoted to ``(feature, value)`` so the work is a fixed number
-of aggregates whatever the table width. The edges are computed once, each side
-is counted once, and the rest works on those small tables.
+The edges are computed once. Each side is then counted once, whole rows at a
+time in Arrow batches, and the rest works on those small tables.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwise.operators.quantiles import exact_quantiles, finite
+from tripwise.operators.quantiles import column_quantiles, finite
 from tripwise.session import materialize
 
 SHARE_FLOOR = 1e-6
@@ -43,12 +46,10 @@ def shared_numeric_columns(baseline: DataFrame, current: DataFrame) -> list[str]
     return [c for c in numeric_columns(baseline) if c in cur]
 
 
-def to_long(df: DataFrame, features: list[str], keep=()) -> DataFrame:
-    """``keep..., feature, value`` with one row per finite cell of the given features."""
-    cast = df.select(*keep, *[F.col(f"`{c}`").cast("double").alias(c) for c in features])
-    long = cast.unpivot(list(keep) or None, features, "feature", "value") if keep else \
-        cast.unpivot([], features, "feature", "value")
-    return long.filter(finite(F.col("value")))
+def finite_columns(df: DataFrame, features: list[str], keep=()) -> DataFrame:
+    """``keep...`` and the features as doubles, NULL where a value is not finite."""
+    cast = {c: F.col(f"`{c}`").cast("double") for c in features}
+    return df.select(*keep, *[F.when(finite(v), v).alias(c) for c, v in cast.items()])
 
 
 def drift_level(psi: Column) -> Column:
@@ -56,7 +57,7 @@ def drift_level(psi: Column) -> Column:
             .when(psi < MODERATE_BELOW, "MODERATE").otherwise("HIGH"))
 
 
-def quantile_edges(baseline_long: DataFrame, bins: int = 10, approx: bool = False,
+def quantile_edges(baseline: DataFrame, features: list[str], bins: int = 10, approx: bool = False,
                    accuracy: int = 10_000) -> DataFrame:
     """``feature, edges`` for every feature with a finite baseline value.
 
@@ -64,13 +65,14 @@ def quantile_edges(baseline_long: DataFrame, bins: int = 10, approx: bool = Fals
     last edges stay the exact minimum and maximum.
     """
     probs = [i / bins for i in range(bins + 1)]
+    values = finite_columns(baseline, features)
     if approx:
-        sketch = baseline_long.groupBy("feature").agg(
+        sketch = values.unpivot([], features, "feature", "value").where("value is not null").groupBy("feature").agg(
             F.min("value").alias("_min"), F.max("value").alias("_max"),
             F.percentile_approx("value", probs, accuracy).alias("_inner"))
         found = sketch.withColumn("_q", F.concat(F.array("_min"), F.slice("_inner", 2, bins - 1), F.array("_max")))
     else:
-        found = exact_quantiles(baseline_long, "value", probs, ["feature"]).groupBy("feature").agg(
+        found = column_quantiles(values, features, probs).groupBy("feature").agg(
             F.min("quantile").alias("_min"), F.max("quantile").alias("_max"), F.collect_list("quantile").alias("_q"))
     step = F.lit(1.0 / bins)
     constant = F.transform(F.sequence(F.lit(0), F.lit(bins)), lambda i: F.when(
@@ -79,20 +81,36 @@ def quantile_edges(baseline_long: DataFrame, bins: int = 10, approx: bool = Fals
                         .otherwise(F.array_sort(F.array_distinct("_q"))).alias("edges"))
 
 
-def _bin_of(edges: Column, v: Column) -> Column:
-    """0-based bin of ``v``: ``[e_j, e_j+1)``, the last bin closed; NULL outside the edges."""
-    k = F.size(edges)
-    idx = F.size(F.filter(edges, lambda e: e <= v)) - 1
-    inside = (v >= F.element_at(edges, 1)) & (v <= F.element_at(edges, -1))
-    return F.when(inside, F.least(idx, k - 2))
-
-
-def bin_counts(long: DataFrame, edges: DataFrame, segments=()) -> DataFrame:
-    """Per (segments, feature, bin) counts of in-range values, plus out-of-range counts (bin -1)."""
-    with_edges = long.join(edges, "feature")
-    binned = with_edges.select(*segments, "feature", F.coalesce(_bin_of(F.col("edges"), F.col("value")),
-                                                                F.lit(-1)).alias("bin"))
-    return binned.groupBy(*segments, "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
+def _batch_counts(batches, edges: dict[str, np.ndarray], segments: list[str]):
+    """Counts per (segment, feature, bin) of one Arrow batch at a time; bins are ``[e_j, e_j+1)``, the last one closed."""
+    for batch in batches:
+        codes, names = np.zeros(batch.num_rows, np.int64), None
+        if segments:
+            encoded = batch.column(0).dictionary_encode("encode")
+            codes, names = encoded.indices.to_numpy(), encoded.dictionary
+        for feature, ends in edges.items():
+            values = batch.column(feature).to_numpy(zero_copy_only=False)
+            known = ~np.isnan(values)
+            values = values[known]
+            place = np.minimum(np.searchsorted(ends, values, "right"), len(ends) - 1)
+            place[(values < ends[0]) | (values > ends[-1])] = 0
+            counts = np.bincount(codes[known] * len(ends) + place)
+            at = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [names.take(pa.array(at // len(ends))) for _ in segments] + [
+                    pa.array([feature] * len(at), pa.string()), pa.array(at % len(ends) - 1, pa.int32()), pa.array(counts[at], pa.int64())],
+                [*segments, "feature", "bin", "n"])
+
+
+def bin_counts(df: DataFrame, features: list[str], edges: DataFrame, segments=()) -> DataFrame:
+    """Per (segment, feature, bin) counts of in-range values, plus out-of-range counts (bin -1).
+
+    ``segments`` names one text column at most. The edges are few, and go to every task.
+    """
+    ends = {r["feature"]: np.array(r["edges"]) for r in edges.collect() if r["feature"] in features}
+    schema = ", ".join([*[f"`{s}` string" for s in segments], "feature string, bin int, n long"])
+    counted = finite_columns(df, features, segments).mapInArrow(partial(_batch_counts, edges=ends, segments=[*segments]), schema)
+    return counted.groupBy(*segments, "feature", "bin").agg(F.sum("n").alias("n"))
 
 
 def bin_grid(edges: DataFrame) -> DataFrame:
@@ -144,16 +162,14 @@ def drift_report(baseline: DataFrame, current: DataFrame, bins: int = 10, segmen
     features = [f for f in shared if features is None or f in features]
     spark = baseline.sparkSession
     feats = spark.createDataFrame([(i + 1, f) for i, f in enumerate(features)], "position int, feature string")
-    base_long = to_long(baseline, features)
     segs = []
     cur_src = current
     if segment is not None:
         cur_src = current.withColumn("segment", segment)
         segs = ["segment"]
-    cur_long = to_long(cur_src, features, keep=segs)
-    edges = materialize(quantile_edges(base_long, bins, approx, accuracy), "edges")
-    counts = materialize(bin_counts(cur_long, edges, segs), "current_counts")
-    shares = bin_shares(materialize(bin_counts(base_long, edges), "baseline_counts"), counts, edges, segs)
+    edges = materialize(quantile_edges(baseline, features, bins, approx, accuracy), "edges")
+    counts = materialize(bin_counts(cur_src, features, edges, segs), "current_counts")
+    shares = bin_shares(materialize(bin_counts(baseline, features, edges), "baseline_counts"), counts, edges, segs)
     psi = psi_from_shares(shares, segs)
     present = counts.groupBy(*segs, "feature").agg(
         F.sum(F.when(F.col("bin") >= 0, F.col("n")).otherwise(0)).alias("_in"),

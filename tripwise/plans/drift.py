@@ -27,16 +27,15 @@ def baseline_edges(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     baseline = trips.current_processed_trips(spark, root)
     features = dr.numeric_columns(baseline, include_boolean=False)
     order = spark.createDataFrame([(i, f) for i, f in enumerate(features)], "position int, feature string")
-    edges = dr.quantile_edges(dr.to_long(baseline, features), bins)
+    edges = dr.quantile_edges(baseline, features, bins)
     return order.join(edges, "feature", "left").orderBy("position").select("feature", "edges")
 
 
 def drift_bin_shares(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     baseline, current = drift_sides(spark, root)
     features = dr.shared_numeric_columns(baseline, current)
-    base_long, cur_long = dr.to_long(baseline, features), dr.to_long(current, features)
-    edges = materialize(dr.quantile_edges(base_long, bins), "edges")
-    return dr.bin_shares(dr.bin_counts(base_long, edges), dr.bin_counts(cur_long, edges), edges)
+    edges = materialize(dr.quantile_edges(baseline, features, bins), "edges")
+    return dr.bin_shares(dr.bin_counts(baseline, features, edges), dr.bin_counts(current, features, edges), edges)
 
 
 def distance_psi(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
