@@ -63,6 +63,13 @@ def test_quantiles_of_whole_columns(spark, monkeypatch, sketched):
         assert np.allclose(rows.sort_values("idx")["quantile"], np.nanquantile(pdf[name], PROBS), rtol=0, atol=1e-12)
 
 
+def test_columns_are_sketched_in_whole_rows(spark, monkeypatch):
+    df = spark.range(30_001).select(F.col("id").cast("double").alias("a"), (-F.col("id")).alias("b"), F.lit(None).cast("int").alias("none"))
+    monkeypatch.setattr(type(df), "unpivot", lambda *_: pytest.fail("each value became a row"))
+    got = column_quantiles(df, df.columns, [0.5]).collect()
+    assert {(r["feature"], r["quantile"]) for r in got} == {("a", 15_000.0), ("b", -15_000.0)}
+
+
 def test_bins_are_counted_without_a_row_per_value(spark, capsys):
     rows = [("x", 0.0, 5.0), ("x", 1.0, None), (None, 2.0, 9.0), ("x", 2.5, float("inf")), ("y", -1.0, 5.0)]
     edges = spark.createDataFrame([("a", [0.0, 1.0, 2.0]), ("b", [4.5, 5.5])], "feature string, edges array<double>")
