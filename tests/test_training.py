@@ -1,5 +1,6 @@
 """Fitting, ranking, saving, logging and scoring, with models made small for the tests."""
 
+import gc
 import os
 
 import numpy as np
@@ -118,3 +119,10 @@ def test_sums_of_one_child_give_the_same_tree_as_sums_of_both():
     for k in np.unique(leaf):
         assert tree.rows[15 + k] == (leaf == k).sum() >= 5 and tree.values[15 + k] == pytest.approx(target[leaf == k].mean())
     assert len(np.unique(leaf)) > 8
+
+
+def test_loaded_modules_are_not_searched_for_garbage_after_each_pass():
+    gc.unfreeze()
+    next(boosting._level_sums([], boosting.Tree.empty(1), 0, np.zeros(1, int), [2], 1.0, [1, 0]))
+    assert gc.get_freeze_count() > 0
+    gc.unfreeze()
