@@ -121,6 +121,21 @@ def test_sums_of_one_child_give_the_same_tree_as_sums_of_both():
     assert len(np.unique(leaf)) > 8
 
 
+def test_rows_reach_the_leaf_that_their_splits_lead_to():
+    """Made-up bins and splits, followed row by row; a leaf's number takes one byte."""
+    rng = np.random.default_rng(5)
+    bins, tree = rng.integers(0, 9, (4, 200)).astype(np.uint8), boosting.Tree.empty(5)
+    tree.column[:], tree.cut[:], tree.equal[:] = rng.integers(-1, 4, 31), rng.integers(0, 9, 31), rng.random(31) < 0.3
+    leaves = tree.reached(bins, 5)
+    assert leaves.dtype == np.uint8
+    for row, leaf in zip(bins.T, leaves):
+        at = 0
+        while at < 31:
+            value, cut = row[tree.column[at]], tree.cut[at]
+            at = 2 * at + 1 + int(tree.column[at] >= 0 and (value == cut if tree.equal[at] else value > cut))
+        assert at - 31 == leaf
+
+
 def test_loaded_modules_are_not_searched_for_garbage_after_each_pass():
     gc.unfreeze()
     next(boosting._level_sums([], boosting.Tree.empty(1), 0, np.zeros(1, int), [2], 1.0, [1, 0]))
