@@ -46,6 +46,14 @@ def test_repeated_ids_drop_every_copy(spark):
     assert kept(val.unique_ids(frame(spark, rows))) == ["z"]
 
 
+def test_only_ids_are_moved_to_find_repeated_ones(spark, capsys):
+    unique = val.unique_ids(frame(spark, [trip("x"), trip("x"), trip("y"), trip(None)]))
+    assert {r["id"] for r in unique.collect()} == {"y", None}
+    assert val.unique_ids(frame(spark, [trip(None), trip(None)])).isEmpty()
+    unique.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_twin_with_bad_time_does_not_count(spark):
     rows = [trip("t1"), trip("t1", pickup_datetime="bad"), trip("t2"), trip("t2", vendor_id="3")]
     out = val.clean_trips(frame(spark, rows))
